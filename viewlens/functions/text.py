@@ -1,27 +1,47 @@
-"""Normalised forms of free text used to match spellings."""
+"""Normalised forms of free text used to match spellings.
+
+White space means the Unicode White_Space characters (tabs, line breaks,
+spaces, no-break spaces and the other space separators).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode White_Space characters, as a character class valid in both Java and
+# RE2 regular expressions.
+WHITE_SPACE = r"[\t\n\x{0B}\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Any Unicode white space, including no-break spaces.
-_SPACE = r"[\s\p{Z}\x{0085}\x{200B}\x{FEFF}]"
+def strip_space(value) -> Column:
+    """Remove leading and trailing white space."""
+    return F.regexp_replace(_col(value), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
 def name_key(value) -> Column:
     """Trim, collapse inner white-space runs to one space, and lower-case."""
-    v = F.regexp_replace(_col(value), f"(?U){_SPACE}+", " ")
-    v = F.regexp_replace(v, r"^ | $", "")
-    return F.lower(v)
+    return F.lower(F.regexp_replace(strip_space(value), f"{WHITE_SPACE}+", " "))
 
 
 def value_key(value) -> Column:
-    """Trim white space and lower-case; NULL for missing, empty or the text 'none'."""
-    v = F.lower(F.regexp_replace(_col(value), f"(?U)^{_SPACE}+|{_SPACE}+$", ""))
-    return F.when(v.isNull() | (v == "") | (v == "none"), F.lit(None).cast("string")).otherwise(v)
+    """Trim and lower-case; NULL for missing, empty or the text 'none'."""
+    v = F.lower(strip_space(value))
+    return F.when(v.isNull() | v.isin("", "none"), F.lit(None).cast("string")).otherwise(v)
+
+
+def sql_strip_space(expr: str) -> str:
+    return f"regexp_replace({expr}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
+
+
+def sql_name_key(expr: str) -> str:
+    return f"lower(regexp_replace({sql_strip_space(expr)}, '{WHITE_SPACE}+', ' ', 'g'))"
+
+
+def sql_value_key(expr: str) -> str:
+    v = f"lower({sql_strip_space(expr)})"
+    return f"(CASE WHEN {v} IS NULL OR {v} IN ('', 'none') THEN NULL ELSE {v} END)"

@@ -251,3 +251,27 @@ b AS (SELECT genre, CASE WHEN duration_mins IS NULL THEN 'unknown' WHEN duration
       FROM enriched)
 SELECT genre, bucket, {SQL_SESSIONS} AS sessions, {sql_share('genre')} AS pct_of_genre
 FROM b GROUP BY genre, bucket"""
+
+
+def approx_daily_channel_reach(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
+    """Per local day and channel: exact sessions and a HyperLogLog++ estimate of
+    distinct viewers (relative standard deviation ``rsd``), cheap to merge
+    over long histories."""
+    return clean.groupBy("view_date", "channel").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.approx_count_distinct("user_id", rsd).alias("approx_viewers"),
+    )
+
+
+def approx_duration_quantiles(clean: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per channel: timed sessions and approximate 50th, 90th and 99th
+    percentile lengths; each estimate is a stored value whose rank is within
+    ``n / accuracy`` of the exact rank."""
+    q = F.percentile_approx("duration_mins", [0.5, 0.9, 0.99], accuracy)
+    g = clean.where(F.col("duration_mins").isNotNull()).groupBy("channel").agg(
+        F.count(F.lit(1)).alias("timed_sessions"), q.alias("q")
+    )
+    return g.select(
+        "channel", "timed_sessions",
+        F.col("q")[0].alias("p50_mins"), F.col("q")[1].alias("p90_mins"), F.col("q")[2].alias("p99_mins"),
+    )

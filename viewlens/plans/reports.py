@@ -10,10 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import content, demographics, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, content, demographics, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
-from viewlens.sources import load_catalog, load_sessions, load_subscribers
+from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
 
 
 def audience(spark: SparkSession, root: str) -> Audience:
@@ -211,3 +211,88 @@ def viewer_genre_mix(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_reach_frequency(spark: SparkSession, root: str) -> DataFrame:
     return viewers.channel_reach_frequency(clean(spark, root))
+
+
+def audience_cube(spark: SparkSession, root: str) -> DataFrame:
+    return demographics.audience_cube(audience(spark, root))
+
+
+def approx_daily_channel_reach(spark: SparkSession, root: str) -> DataFrame:
+    return content.approx_daily_channel_reach(clean(spark, root))
+
+
+def approx_duration_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return content.approx_duration_quantiles(clean(spark, root))
+
+
+def channel_co_viewing(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.channel_co_viewing(clean(spark, root))
+
+
+def channel_transitions(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.channel_transitions(clean(spark, root))
+
+
+def viewing_visits(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.viewing_visits(clean(spark, root))
+
+
+def peak_concurrency(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.peak_concurrency(clean(spark, root))
+
+
+def daily_rolling_reach(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.daily_rolling_reach(clean(spark, root))
+
+
+def channel_month_growth(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.channel_month_growth(clean(spark, root))
+
+
+def null_audit_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_audit_sessions(load_sessions(spark, root))
+
+
+def null_audit_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return quality.null_audit_profiles(load_subscribers(spark, root))
+
+
+def describe_schemas(spark: SparkSession, root: str) -> DataFrame:
+    return tables.describe_schemas(spark, root)
+
+
+def duration_parse_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duration_parse_audit(load_sessions(spark, root))
+
+
+def demographic_value_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.demographic_value_audit(load_subscribers(spark, root))
+
+
+def subscriber_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.subscriber_key_audit(load_subscribers(spark, root))
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arrival_report(load_sessions(spark, root))
+
+
+def channel_name_variants(spark: SparkSession, root: str) -> DataFrame:
+    return quality.channel_name_variants(load_sessions(spark, root))
+
+
+def channel_catalog_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return quality.channel_catalog_reconciliation(load_sessions(spark, root), load_catalog(spark, root))
+
+
+def upsert_subscribers_view(spark: SparkSession, root: str) -> DataFrame:
+    """The merged subscriber table, computed without writing it."""
+    return changes.upsert_subscribers(load_subscribers(spark, root), load_updates(spark, root))
+
+
+def subscriber_history_view(spark: SparkSession, root: str) -> DataFrame:
+    return changes.subscriber_history(load_updates(spark, root))
+
+
+def subscriber_update_audit_view(spark: SparkSession, root: str) -> DataFrame:
+    return changes.subscriber_update_audit(load_updates(spark, root), load_subscribers(spark, root))
