@@ -16,18 +16,11 @@ from pyspark.sql import functions as F
 from viewlens.operators import changes, quality
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import CLEAN_COLUMNS, ENRICHED_COLUMNS, clean_sessions, enrich_sessions, rejected_sessions
-from viewlens.session import new_work_dir
+from viewlens.session import new_work_dir, path_exists
 from viewlens.sources import load_sessions, load_subscribers, load_updates
 from viewlens.sources.tables import PROFILE_COLUMNS, SUBSCRIBERS_SCHEMA
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 def write_clean_sessions(sessions: DataFrame, clean_path: str, rejected_path: str) -> None:
     """Write clean sessions partitioned by local view date, and set aside undated rows."""
     clean_sessions(sessions).write.mode("overwrite").partitionBy("view_date").parquet(clean_path)
@@ -69,7 +62,7 @@ def merge_subscriber_changes(
     table, so the overwrite never reads the files it deletes.  Applying the
     same feed again gives the same table.
     """
-    current = spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(table_path) if _exists(spark, table_path) else base
+    current = spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(table_path) if path_exists(spark, table_path) else base
     changes.invalid_changes(updates).write.mode("overwrite").parquet(quarantine_path)
     merged = changes.upsert_subscribers(current.select("user_id", *PROFILE_COLUMNS), updates).checkpoint()
     merged.write.mode("overwrite").parquet(table_path)
