@@ -296,7 +296,3 @@ def subscriber_history_view(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_update_audit_view(spark: SparkSession, root: str) -> DataFrame:
     return changes.subscriber_update_audit(load_updates(spark, root), load_subscribers(spark, root))
-
-
-def peak_concurrency_report(spark: SparkSession, root: str) -> DataFrame:
-    return behaviour.peak_concurrency(clean(spark, root))

@@ -108,3 +108,12 @@ def describe_schemas(spark: SparkSession, root: str, tables=(SESSIONS, SUBSCRIBE
             rows.append((name, position, field.name, field.dataType.simpleString().lower()))
     schema = "table_name string, position int, column_name string, data_type string"
     return spark.createDataFrame(rows, schema)
+
+
+# Reference SQL (DuckDB): stored columns of the two raw tables with Spark type names.
+DESCRIBE_SCHEMAS_SQL = """SELECT table_name, CAST(ordinal_position AS INTEGER) AS position, column_name,
+  CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+       WHEN 'TIMESTAMP' THEN 'timestamp_ntz' WHEN 'DATE' THEN 'date' WHEN 'DOUBLE' THEN 'double'
+       ELSE lower(data_type) END AS data_type
+FROM information_schema.columns WHERE table_name IN ('viewing_sessions', 'subscribers')
+ORDER BY table_name, position"""
