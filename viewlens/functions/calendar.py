@@ -14,6 +14,11 @@ from pyspark.sql import functions as F
 DEFAULT_OFFSET_MINUTES = 120  # UTC+02:00
 
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+# English month names, January first.
+MONTHS = [
+    "January", "February", "March", "April", "May", "June",
+    "July", "August", "September", "October", "November", "December",
+]
 
 
 def _col(c) -> Column:
@@ -28,11 +33,13 @@ def to_local(ts, offset_minutes: int = DEFAULT_OFFSET_MINUTES) -> Column:
 def calendar_columns(local_ts) -> dict[str, Column]:
     """Hour, month number, weekday name, month name, date and ISO week of a local time."""
     ts = _col(local_ts)
+    # Names are looked up by number, which is much cheaper than formatting
+    # each timestamp; ``weekday`` counts from Monday = 0.
     return {
         "local_hour": F.hour(ts).cast("int"),
         "month_num": F.month(ts).cast("int"),
-        "day_of_week": F.date_format(ts, "EEEE"),
-        "month_name": F.date_format(ts, "MMMM"),
+        "day_of_week": F.get(F.array(*[F.lit(d) for d in WEEKDAYS]), F.weekday(ts)),
+        "month_name": F.get(F.array(*[F.lit(m) for m in MONTHS]), F.month(ts) - 1),
         "view_date": F.to_date(ts),
         "week_num": F.weekofyear(ts).cast("int"),
     }

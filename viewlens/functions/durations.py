@@ -68,6 +68,26 @@ def _day_fraction_minutes_decimal(raw: Column) -> Column:
     return F.round(days * F.lit(MINUTES_PER_DAY).cast("decimal(4,0)"), 4)
 
 
+def parse_columns(raw, fmt=None, parts=None) -> dict[str, Column]:
+    """Minutes and milliseconds from a raw value, given its already computed
+    format and colon-split parts, so each pattern is matched once per row."""
+    raw = _col(raw)
+    fmt = duration_format(raw) if fmt is None else _col(fmt)
+    parts = F.split(raw, ":") if parts is None else _col(parts)
+    hd, md, sd = (F.get(parts, i).try_cast("double") for i in range(3))
+    hl, ml, sl = (F.get(parts, i).try_cast("bigint") for i in range(3))
+    clock_ms = F.try_add(
+        F.try_add(F.try_multiply(hl, F.lit(3_600_000)), F.try_multiply(ml, F.lit(60_000))),
+        F.try_multiply(sl, F.lit(1000)),
+    )
+    day_mins = _day_fraction_minutes_decimal(raw)
+    is_c, is_f = fmt == FORMAT_CLOCK, fmt == FORMAT_DAY_FRACTION
+    return {
+        "duration_mins": F.when(is_c, hd * 60 + md + sd / 60).when(is_f, day_mins.cast("double")),
+        "duration_ms": F.when(is_c, clock_ms).when(is_f, (day_mins * F.lit(MS_PER_MINUTE)).try_cast("bigint")),
+    }
+
+
 def duration_minutes(raw) -> Column:
     """Session length in minutes as a double, NULL when unreadable.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.calendar import DEFAULT_OFFSET_MINUTES, calendar_columns, to_local
 from viewlens.functions.classify import age_group, genre, time_band
-from viewlens.functions.durations import duration_millis, duration_minutes
+from viewlens.functions.durations import duration_format, parse_columns
 
 CLEAN_COLUMNS = [
     "user_id",
@@ -44,14 +44,15 @@ def clean_sessions(sessions: DataFrame, offset_minutes: int = DEFAULT_OFFSET_MIN
         "channel",
         to_local("started_at", offset_minutes).alias("local_ts"),
         "duration_raw",
+        duration_format("duration_raw").alias("_fmt"),
+        F.split("duration_raw", ":").alias("_parts"),
     )
     return local.select(
         "user_id",
         "channel",
         "local_ts",
         *[c.alias(n) for n, c in calendar_columns("local_ts").items()],
-        duration_minutes("duration_raw").alias("duration_mins"),
-        duration_millis("duration_raw").alias("duration_ms"),
+        *[c.alias(n) for n, c in parse_columns("duration_raw", "_fmt", "_parts").items()],
     )
 
 
