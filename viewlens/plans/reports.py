@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import behaviour, changes, content, demographics, quality, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, content, demographics, models, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
@@ -296,3 +296,19 @@ def subscriber_history_view(spark: SparkSession, root: str) -> DataFrame:
 
 def subscriber_update_audit_view(spark: SparkSession, root: str) -> DataFrame:
     return changes.subscriber_update_audit(load_updates(spark, root), load_subscribers(spark, root))
+
+
+def viewer_segments(spark: SparkSession, root: str) -> DataFrame:
+    return models.viewer_segments(clean(spark, root), load_subscribers(spark, root))
+
+
+def channel_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    return models.channel_recommendations(clean(spark, root))
+
+
+def march_activity_model(spark: SparkSession, root: str) -> DataFrame:
+    return models.activity_model(clean(spark, root), load_subscribers(spark, root))
+
+
+def daily_sessions_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return models.forecast_sessions(models.daily_genre_sessions(audience(spark, root)))
