@@ -312,3 +312,15 @@ def march_activity_model(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_sessions_forecast(spark: SparkSession, root: str) -> DataFrame:
     return models.forecast_sessions(models.daily_genre_sessions(audience(spark, root)))
+
+
+def viewer_segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    return models.segment_profiles(viewer_segments(spark, root))
+
+
+def activity_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    return models.activity_model_quality(march_activity_model(spark, root))
+
+
+def winback_priorities(spark: SparkSession, root: str) -> DataFrame:
+    return models.winback_priorities(clean(spark, root), load_subscribers(spark, root))
