@@ -249,6 +249,10 @@ def channel_month_growth(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.channel_month_growth(clean(spark, root))
 
 
+def channel_churn(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.channel_churn(clean(spark, root))
+
+
 def null_audit_sessions(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_audit_sessions(load_sessions(spark, root))
 
