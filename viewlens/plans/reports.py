@@ -253,6 +253,10 @@ def channel_churn(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.channel_churn(clean(spark, root))
 
 
+def session_length_outliers(spark: SparkSession, root: str) -> DataFrame:
+    return quality.session_length_outliers(load_sessions(spark, root))
+
+
 def null_audit_sessions(spark: SparkSession, root: str) -> DataFrame:
     return quality.null_audit_sessions(load_sessions(spark, root))
 
