@@ -171,9 +171,10 @@ def _mapped(docs: DataFrame, vocabulary: Vocabulary, column: str, output: str, k
     kept = [c for c in docs.columns if c != output]
     read = kept if column in kept else [*kept, column]
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    is_text = docs.schema[column].dataType == T.StringType()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, column) if isinstance(docs.schema[column].dataType, T.StringType) else _pieces(batches):
+        for batch in text_chunks(batches, column) if is_text else _pieces(batches):
             known = batch.column(column)
             result = convert(known, shared.value)
             if known.null_count:
