@@ -8,11 +8,12 @@ intervals, which are cut from the text.
 Windows far outnumber documents.  They therefore travel packed: one row holds
 the windows of many documents that belong to one bucket of hashes.  A task
 sends each hash once, however often it has met it, which keeps the buckets of
-very common passages small.
+very common passages small.  What a bucket finds travels back packed as well.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlens.llm.words import find_words, hash_windows, hash_words, spans, text_chunks
+from viewlens.llm.words import find_words, hash_windows, hash_words, mix, spans, text_chunks
 
 WINDOW = 20
 BUCKET_BYTES = 16 << 20  # text whose windows one bucket holds, on average
@@ -33,7 +34,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """First words of all windows whose words also start earlier, as rows (doc_id, starts).
 
     Earlier means in a document with a smaller doc_id, or before in the same
-    one.  A document has several rows.  Rows without a doc_id or text take no
+    one.  A document with any has one row.  Rows without a doc_id or text take no
     part.  Rows that share a doc_id count as one document.
     """
     docs = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
@@ -56,8 +57,7 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             bucket = (hashes[first] & np.uint64(0xFFFFFFFF)) % np.uint64(buckets)
             order = np.argsort(bucket, kind="stable")
             first, bucket = first[order], bucket[order]
-            cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
-            for a, b in zip(cuts, [*cuts[1:], len(bucket)], strict=True):
+            for a, b in _runs(bucket):
                 part = first[a:b]
                 yield _packed(int(bucket[a]), doc[part], start[part], hashes[part])
 
@@ -81,13 +81,23 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             again = (doc != doc[first]) | (start != start[first])
             known.append((doc[again], start[again]))
         doc, start = (np.concatenate(x) for x in zip(*known, strict=True))
-        order = np.argsort(doc, kind="stable")
+        part = (mix(doc.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.lexsort((start, doc, part))
+        doc, start, part = doc[order], start[order], part[order]
+        rows = [_packed(int(part[a]), doc[a:b], start[a:b], None) for a, b in _runs(part)]
+        return pa.Table.from_batches(rows or [_packed(0, doc, start, None).slice(0, 0)])
+
+    def gather(table: pa.Table) -> pa.Table:
+        rows = [(_planes(row[1], np.int64).repeat(_planes(row[2], np.uint32)), _planes(row[3], np.uint32)) for row in table.to_batches(max_chunksize=1)]
+        doc, start = (np.concatenate(x) for x in zip(*rows, strict=True))
+        order = np.lexsort((start, doc))
         doc, start = doc[order], start[order].astype(np.int32)
-        cuts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1])[: len(doc)])
+        cuts = np.array([a for a, _ in _runs(doc)], np.int32)
         starts = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(doc)).astype(np.int32)), pa.array(start))
         return pa.table([pa.array(doc[cuts]), starts], ["doc_id", "starts"])
 
-    return docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(compare, "doc_id long, starts array<int>")
+    repeats = docs.mapInArrow(pack, PACKED).groupBy("bucket").applyInArrow(compare, PACKED)
+    return repeats.groupBy("bucket").applyInArrow(gather, "doc_id long, starts array<int>")
 
 
 def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -99,7 +109,7 @@ def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     ``removed`` are replaced.
     """
     kept = [c for c in docs.columns if c not in ("text", "n_words", "removed")]
-    starts = repeated_windows(docs, window).groupBy(F.col("doc_id").alias("__doc")).agg(F.flatten(F.collect_list("starts")).alias("__starts"))
+    starts = repeated_windows(docs, window).toDF("__doc", "__starts")
     joined = docs.select(*kept, "text").join(starts, F.col("doc_id") == F.col("__doc"), "left").drop("__doc")
     interval = T.StructType().add("start", "integer").add("end", "integer")
     schema = T.StructType([docs.schema[c] for c in kept]).add("text", "string").add("n_words", "long").add("removed", T.ArrayType(interval))
@@ -149,9 +159,15 @@ def _cut(words, starts: pa.Array, window: int) -> tuple[pa.Array, pa.Array]:
     return pa.LargeStringArray.from_buffers(n_docs, pa.py_buffer(offsets), pa.py_buffer(data)).cast(pa.string()), removed
 
 
+def _runs(values: np.ndarray) -> list[tuple[int, int]]:
+    """Begin and end of each run of equal values."""
+    cuts = [0, *(np.flatnonzero(values[1:] != values[:-1]) + 1), len(values)] if len(values) else [0]
+    return list(itertools.pairwise(cuts))
+
+
 def _packed(bucket: int, doc: np.ndarray, start: np.ndarray, hashes: np.ndarray | None) -> pa.RecordBatch:
-    cuts = np.flatnonzero(np.append(True, doc[1:] != doc[:-1]))
-    counts = np.diff(np.append(cuts, len(doc)))
+    runs = np.array(_runs(doc), np.int64).reshape(-1, 2)
+    cuts, counts = runs[:, 0], runs[:, 1] - runs[:, 0]
     values = [_bytes(doc[cuts]), _bytes(counts.astype(np.uint32)), _bytes(start.astype(np.uint32)), None if hashes is None else _bytes(hashes, 7)]
     return pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *(pa.array([v], pa.binary()) for v in values)], ["bucket", "docs", "counts", "starts", "hashes"])
 
