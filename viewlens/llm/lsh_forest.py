@@ -10,6 +10,9 @@ still joins them.
 Candidates only say which documents to compare.  Connected candidates are put
 into blocks, and within these every two documents are compared by their whole
 shingle sets.
+
+Joins with tables that grow with the documents ask for a merge join, so that
+none of these tables is ever broadcast.
 """
 
 from __future__ import annotations
@@ -154,7 +157,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
             pass
         return pa.table([ids[first != ids], first[first != ids]], ["u", "v"])
 
-    texts = docs.select("doc_id", "text").join(placed, "doc_id").select("doc_id", "text", "pack", F.explode("cells").alias("cell"))
+    texts = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id").select("doc_id", "text", "pack", F.explode("cells").alias("cell"))
     return texts.select("doc_id", "text", "pack", "cell.a", "cell.b").groupBy("pack", "a", "b").applyInArrow(compare, "u long, v long")
 
 
@@ -191,11 +194,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = WORDS, percent: int = PE
     signatures = saved(with_signatures(docs, words), "signatures")
     sets = signatures.where("n_shingles > 0 and doc_id is not null")
     firsts = saved(sets.groupBy("set_hash", "n_shingles").agg(F.min("doc_id").alias("first_id")), "sets")
-    distinct = signatures.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
+    distinct = signatures.join(firsts.select(F.col("first_id").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     groups = connected_components(candidates(distinct))
     found = connected_components(exact_links(docs, groups, words, percent))
     firsts = firsts.join(found, F.col("first_id") == F.col("node"), "left").select("set_hash", "n_shingles", F.coalesce("component", "first_id").alias("component"))
-    rows = signatures.select("doc_id", "n_shingles", "set_hash").join(firsts, ["set_hash", "n_shingles"], "left")
+    rows = signatures.select("doc_id", "n_shingles", "set_hash").join(firsts.hint("merge"), ["set_hash", "n_shingles"], "left")
     component = F.when(F.col("n_shingles") > 0, F.col("component")).otherwise(F.col("doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), component)
     return rows.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))
