@@ -28,12 +28,14 @@ from pyspark.sql import types as T
 from viewlens.llm.words import BASE, Words, hash_words, mix, spans, text_chunks, utf8
 
 _SPACE = 32
+_BEGIN_BITS = 20
 _START = np.uint64(0x9E37)
 
 
 class Vocabulary(NamedTuple):
     """Sorted keys of the pieces with their ids and scores; the byte pieces; and the bytes of each id."""
 
+    begun: np.ndarray  # whether any key begins with these bits
     keys: np.ndarray
     ids: np.ndarray
     scores: np.ndarray
@@ -70,7 +72,9 @@ def load_vocabulary(path: str | None = None, ranked: bool = True) -> Vocabulary:
     order = np.argsort(keys)
     alone = np.ones(256, bool)
     alone[list({b for piece in found if len(piece) > 1 for b in piece})] = False
-    return Vocabulary(keys[order], ids[order], scores[order], max(map(len, found)), byte_ids, float(scores.min()) - 10, alone, pieces)
+    begun = np.zeros(1 << _BEGIN_BITS, bool)
+    begun[keys >> np.uint64(64 - _BEGIN_BITS)] = True
+    return Vocabulary(begun, keys[order], ids[order], scores[order], max(map(len, found)), byte_ids, float(scores.min()) - 10, alone, pieces)
 
 
 def encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.ListArray:
@@ -117,9 +121,13 @@ def best_pieces(words: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray,
     for size in range(1, reach + 1):
         hashes = hashes[:, : length - size + 1] * np.uint64(BASE) + words[:, size - 1 :] + np.uint64(1)
         keys = mix(hashes)
+        word, begin = np.nonzero(vocabulary.begun[keys >> np.uint64(64 - _BEGIN_BITS)])  # few substrings get further
+        keys = keys[word, begin]
         at = np.minimum(np.searchsorted(vocabulary.keys, keys), len(vocabulary.keys) - 1)
-        scores[size:, :, size - 1] = np.where(vocabulary.keys[at] == keys, vocabulary.scores[at], -np.inf).T
-        ids[size:, :, size - 1] = vocabulary.ids[at].T
+        found = vocabulary.keys[at] == keys
+        word, end, at = word[found], begin[found] + size, at[found]
+        scores[end, word, size - 1] = vocabulary.scores[at]
+        ids[end, word, size - 1] = vocabulary.ids[at]
     single = scores[1:, :, 0] == -np.inf
     scores[1:, :, 0][single] = vocabulary.byte_score
     ids[1:, :, 0][single] = vocabulary.byte_ids[words.T[single]]
