@@ -51,10 +51,10 @@ def count_tokens(files: DataFrame, separator: int, dtype: str = "<u2", block_tok
     before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     carried = scanned.select("path", "begin", F.size("ends").alias("n"), F.element_at(F.when(F.size("ends") > 0, F.col("ends")), -1).alias("last"))
     carried = carried.select("path", "begin", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("documents"), F.coalesce(F.last("last", True).over(before), F.lit(-1)).alias("previous"))
-    starts = F.transform(F.concat(F.array("previous"), "ends"), lambda end: end + 1)
+    starts = F.transform(F.slice(F.concat(F.array("previous"), "ends"), F.lit(1), F.size("ends")), lambda end: end + 1)
+    documents = F.arrays_zip(starts.alias("first_token"), F.col("ends").alias("end"))
     return (
         scanned.join(carried, ["path", "begin"])
-        .select("path", "documents", starts.alias("starts"), F.posexplode("ends").alias("place", "end"))
-        .select("path", (F.col("documents") + F.col("place")).alias("document"), F.col("starts")[F.col("place")].alias("first_token"), "end")
-        .select("path", "document", "first_token", (F.col("end") - F.col("first_token")).alias("n_tokens"))
+        .select("path", "documents", F.posexplode(documents).alias("place", "found"))
+        .select("path", (F.col("documents") + F.col("place")).alias("document"), F.col("found.first_token"), (F.col("found.end") - F.col("found.first_token")).alias("n_tokens"))
     )
