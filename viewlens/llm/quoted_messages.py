@@ -86,11 +86,16 @@ def build_conversations(messages: DataFrame) -> DataFrame:
 
 
 def find_roots(parents: DataFrame) -> DataFrame:
-    """First message above each one and the number of links to it, by doubling the length of all links at once."""
-    links = parents.select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"))
-    while True:
-        above = links.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"))
-        longer = saved(links.join(above, "root_id", "left"), "links")
-        links = longer.select("message_id", F.coalesce("next_id", "root_id").alias("root_id"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
-        if longer.where("next_id is not null").isEmpty():
-            return links
+    """First message above each one and the number of links to it.
+
+    Each round doubles the length of the links that have not yet reached the
+    start of their conversation.
+    """
+    answers = parents.select(F.col("message_id").alias("parent_id"), F.lit(False).alias("done"))
+    links = parents.join(answers, "parent_id", "left").select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.coalesce("done", F.lit(True)).alias("done"))
+    links = saved(links, "links")
+    while not links.where("not done").isEmpty():
+        above = links.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"), F.col("done").alias("ends"))
+        longer = links.where("not done").join(above, "root_id").select("message_id", "next_id", F.col("depth") + F.col("more"), "ends")
+        links = saved(links.where("done").unionAll(longer), "links")
+    return links.drop("done")
