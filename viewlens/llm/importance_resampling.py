@@ -24,8 +24,8 @@ BITS = 20  # the models have 2**20 hash buckets
 SLICE = 1 << 14  # buckets that travel in one row
 TARGET_ROWS = 50_000
 REPEATS = 4
-MIN_EVIDENCE = 3.0
-MIN_WEIGHT = -2.0
+MIN_EVIDENCE = 2.5
+MIN_WEIGHT = -3.0
 TEMPERATURE = 0.25
 
 
