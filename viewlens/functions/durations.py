@@ -28,6 +28,7 @@ DAY_FRACTION_PATTERN = r"\A[0-9]*\.?[0-9]+\z"
 
 MINUTES_PER_DAY = 1440
 MS_PER_MINUTE = 60_000
+LONGEST_MS = 2**63 - 1  # longer lengths count as this
 
 FORMAT_MISSING = "missing"
 FORMAT_CLOCK = "clock"
@@ -58,10 +59,6 @@ def duration_format(raw) -> Column:
     )
 
 
-def _clock_part(raw: Column, i: int, to: str) -> Column:
-    return F.get(F.split(raw, ":"), i).try_cast(to)
-
-
 def _day_fraction_minutes_decimal(raw: Column) -> Column:
     # Exact decimal product, rounded half away from zero to 4 places.
     days = raw.try_cast("decimal(30,16)")
@@ -82,9 +79,11 @@ def parse_columns(raw, fmt=None, parts=None) -> dict[str, Column]:
     )
     day_mins = _day_fraction_minutes_decimal(raw)
     is_c, is_f = fmt == FORMAT_CLOCK, fmt == FORMAT_DAY_FRACTION
+    long_mins = raw.try_cast("double") * MINUTES_PER_DAY  # more days than the exact product holds
+    ms = F.when(is_c, clock_ms).when(is_f, (day_mins * F.lit(MS_PER_MINUTE)).try_cast("bigint"))
     return {
-        "duration_mins": F.when(is_c, hd * 60 + md + sd / 60).when(is_f, day_mins.cast("double")),
-        "duration_ms": F.when(is_c, clock_ms).when(is_f, (day_mins * F.lit(MS_PER_MINUTE)).try_cast("bigint")),
+        "duration_mins": F.when(is_c, hd * 60 + md + sd / 60).when(is_f, F.coalesce(day_mins.cast("double"), long_mins)),
+        "duration_ms": F.when(is_c | is_f, F.coalesce(ms, F.lit(LONGEST_MS))),
     }
 
 
@@ -94,20 +93,9 @@ def duration_minutes(raw) -> Column:
     Clock form gives ``h*60 + m + s/60`` without rounding; day-fraction form
     gives ``days * 1440`` rounded half away from zero to 4 places.
     """
-    raw = _col(raw)
-    h, m, s = (_clock_part(raw, i, "double") for i in range(3))
-    return F.when(is_clock(raw), h * 60 + m + s / 60).when(
-        is_day_fraction(raw), _day_fraction_minutes_decimal(raw).cast("double")
-    )
+    return parse_columns(raw)["duration_mins"]
 
 
 def duration_millis(raw) -> Column:
-    """Session length in whole milliseconds (bigint), NULL when unreadable."""
-    raw = _col(raw)
-    h, m, s = (_clock_part(raw, i, "bigint") for i in range(3))
-    clock_ms = F.try_add(
-        F.try_add(F.try_multiply(h, F.lit(3_600_000)), F.try_multiply(m, F.lit(60_000))),
-        F.try_multiply(s, F.lit(1000)),
-    )
-    fraction_ms = (_day_fraction_minutes_decimal(raw) * F.lit(MS_PER_MINUTE)).try_cast("bigint")
-    return F.when(is_clock(raw), clock_ms).when(is_day_fraction(raw), fraction_ms)
+    """Session length in whole milliseconds (bigint), NULL when unreadable and at most ``LONGEST_MS``."""
+    return parse_columns(raw)["duration_ms"]

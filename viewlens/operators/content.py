@@ -117,7 +117,7 @@ def genre_summary_from_catalog(clean: DataFrame, catalog: DataFrame, unlisted: s
     meets the catalogue, whose size the planner checks before broadcasting.
     """
     parts = clean.groupBy("channel", "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("duration_ms").alias("ms")
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("ms")
     )
     genres = catalog.select("channel", F.col("genre").alias("catalog_genre"))
     rows = parts.join(genres, "channel", "left").withColumn(
@@ -253,13 +253,13 @@ SELECT genre, bucket, {SQL_SESSIONS} AS sessions, {sql_share('genre')} AS pct_of
 FROM b GROUP BY genre, bucket"""
 
 
-def approx_daily_channel_reach(clean: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per local day and channel: exact sessions and a HyperLogLog++ estimate of
-    distinct viewers (relative standard deviation ``rsd``), cheap to merge
-    over long histories."""
+def approx_daily_channel_reach(clean: DataFrame, log_registers: int = 14) -> DataFrame:
+    """Per local day and channel: exact sessions and a HyperLogLog estimate of
+    distinct viewers from a sketch of 2**``log_registers`` registers, which is
+    exact for small audiences and cheap to merge over long histories."""
     return clean.groupBy("view_date", "channel").agg(
         F.count(F.lit(1)).alias("sessions"),
-        F.approx_count_distinct("user_id", rsd).alias("approx_viewers"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_registers)), F.lit(0)).alias("approx_viewers"),
     )
 
 

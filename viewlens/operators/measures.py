@@ -107,7 +107,7 @@ def rollup(
         aggs = [
             F.count(F.lit(1)).alias("sessions"),
             F.count("duration_ms").alias("known"),
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
             F.count_distinct("user_id").alias("unique_users"),
         ]
         if weekdays:
@@ -123,7 +123,7 @@ def rollup(
     part_aggs = [
         F.count(F.lit(1)).alias("n"),
         F.count("duration_ms").alias("k"),
-        F.sum("duration_ms").alias("ms"),
+        F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("ms"),
     ]
     if weekdays:
         part_aggs += [F.count_if(F.col("day_of_week") == d).alias(f"wd_{d.lower()}") for d in WEEKDAYS]

@@ -33,7 +33,7 @@ def user_activity(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_sessions"),
             F.count_distinct("channel").alias("channels_watched"),
             F.count_distinct("view_date").alias("active_days"),
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
             F.count("duration_ms").alias("known"),
             F.min("local_ts").alias("first_view"),
             F.max("local_ts").alias("last_view"),
@@ -80,7 +80,7 @@ def user_engagement(clean: DataFrame, profiles: DataFrame) -> DataFrame:
     subscriber without sessions keeps the row: ``viewer_id`` is NULL, both
     session counts read 1, distinct counts 0 and the other measures NULL.
     """
-    reachable = profiles.where(present("province") & present("social_handle")).distinct()
+    reachable = profiles.distinct().where(present("province") & present("social_handle")).distinct()
     a = user_activity(clean).withColumn("viewer_id", F.col("user_id"))
     rows = reachable.join(a, "user_id", "left")
     sessions = F.coalesce(F.col("total_sessions"), F.lit(1)).cast("bigint")
@@ -119,7 +119,7 @@ def top_viewers(clean: DataFrame, profiles: DataFrame, k: int = 20) -> DataFrame
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
             F.count_distinct("channel").alias("channels_watched"),
         )
     )
@@ -159,10 +159,10 @@ def activation_rate(clean: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def winback_list(clean: DataFrame, profiles: DataFrame) -> DataFrame:
     """Contact rows of reachable subscribers who never had a dated session."""
-    reachable = profiles.where(
+    reachable = profiles.distinct().where(
         F.col("user_id").isNotNull() & present("province") & present("social_handle")
     ).select(*CONTACT_COLUMNS)
-    return reachable.distinct().join(active_ids(clean), "user_id", "left_anti")
+    return reachable.join(active_ids(clean), "user_id", "left_anti")
 
 
 def dormant_by_province(clean: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -237,7 +237,7 @@ def viewer_genre_mix(clean: DataFrame, mapping=GENRES) -> DataFrame:
         .groupBy("user_id")
         .agg(
             *[F.count_if(F.col("genre") == label).alias(name) for label, name in GENRE_FEATURES.items()],
-            F.sum("duration_ms").alias("total_ms"),
+            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
         )
     )
     top = F.greatest(*[F.col(n) for n in GENRE_FEATURES.values()])

@@ -1,9 +1,10 @@
 """Jobs that write tables: cleaning, enrichment, merges, quarantines and exports.
 
 Every job takes explicit input and output locations.  Outputs are Parquet
-folders; partitioned outputs use dynamic partition overwrite, so re-running a
-job replaces exactly what it wrote before.  Jobs only ever write into the
-folders they are given.
+folders, and re-running a job replaces the whole earlier output.  Rows are
+brought together by date before a table partitioned by date is written, so the
+number of files follows the data.  Jobs only ever write into the folders they
+are given.
 """
 
 from __future__ import annotations
@@ -21,9 +22,14 @@ from viewlens.sources import load_sessions, load_subscribers, load_updates
 from viewlens.sources.tables import PROFILE_COLUMNS, SUBSCRIBERS_SCHEMA
 
 
+def _write_by_date(df: DataFrame, path: str) -> None:
+    """Write one folder per view date; Spark splits large dates and merges small ones."""
+    df.hint("rebalance", "view_date").write.mode("overwrite").partitionBy("view_date").parquet(path)
+
+
 def write_clean_sessions(sessions: DataFrame, clean_path: str, rejected_path: str) -> None:
     """Write clean sessions partitioned by local view date, and set aside undated rows."""
-    clean_sessions(sessions).write.mode("overwrite").partitionBy("view_date").parquet(clean_path)
+    _write_by_date(clean_sessions(sessions), clean_path)
     rejected_sessions(sessions).write.mode("overwrite").parquet(rejected_path)
 
 
@@ -34,9 +40,7 @@ def read_clean(spark: SparkSession, clean_path: str) -> DataFrame:
 
 def write_enriched(clean: DataFrame, profiles: DataFrame, path: str, columns=ENRICHED_COLUMNS) -> None:
     """Persist the enriched fact once, partitioned by view date, for all reports."""
-    enrich_sessions(clean, profiles).select(*columns, "duration_ms").write.mode("overwrite").partitionBy(
-        "view_date"
-    ).parquet(path)
+    _write_by_date(enrich_sessions(clean, profiles).select(*columns, "duration_ms"), path)
 
 
 def read_enriched(spark: SparkSession, path: str, columns=ENRICHED_COLUMNS) -> DataFrame:
@@ -57,16 +61,25 @@ def merge_subscriber_changes(
 ) -> DataFrame:
     """Merge the change feed into the subscriber table at ``table_path``.
 
-    The table is created from ``base`` on first use.  The merged result is
-    materialised in the shared checkpoint folder before it replaces the
-    table, so the overwrite never reads the files it deletes.  Applying the
-    same feed again gives the same table.
+    The table is created from ``base`` on first use.  Each merge writes a new
+    version beside the earlier ones and readers take the latest finished one,
+    so a merge that breaks off loses nothing.  Applying the same feed again
+    gives the same table.
     """
-    current = spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(table_path) if path_exists(spark, table_path) else base
+    version = latest_version(spark, table_path)
+    current = spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(f"{table_path}/v{version}") if version else base
     changes.invalid_changes(updates).write.mode("overwrite").parquet(quarantine_path)
-    merged = changes.upsert_subscribers(current.select("user_id", *PROFILE_COLUMNS), updates).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(table_path)
+    merged = changes.upsert_subscribers(current.select("user_id", *PROFILE_COLUMNS), updates)
+    merged.write.mode("overwrite").parquet(f"{table_path}/v{version + 1}")
+    return spark.read.schema(SUBSCRIBERS_SCHEMA).parquet(f"{table_path}/v{version + 1}")
+
+
+def latest_version(spark: SparkSession, table_path: str) -> int:
+    """Number of the latest version that was written to its end; 0 without one."""
+    version = 0
+    while path_exists(spark, f"{table_path}/v{version + 1}/_SUCCESS"):
+        version += 1
+    return version
 
 
 def write_history(updates: DataFrame, path: str) -> None:
@@ -103,9 +116,7 @@ def export_dashboard_tables(spark: SparkSession, audience: Audience, out: str) -
         "activation_rate": lambda: viewers.activation_rate(audience.clean, audience.profiles),
     }
     fact_cols = [c for c in ENRICHED_COLUMNS if c not in CONTACT_FIELDS]
-    audience.enriched_rows().select(*fact_cols).write.mode("overwrite").partitionBy("view_date").parquet(
-        f"{out}/enriched_sessions"
-    )
+    _write_by_date(audience.enriched_rows().select(*fact_cols), f"{out}/enriched_sessions")
     for name in DASHBOARD_REPORTS:
         df = builders[name]()
         df.select([c for c in df.columns if c not in CONTACT_FIELDS]).write.mode("overwrite").parquet(f"{out}/{name}")
@@ -121,6 +132,16 @@ def export_dashboard_tables(spark: SparkSession, audience: Audience, out: str) -
 # shared checkpoint folder and returns the written result.
 
 
+def register_views(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the clean sessions as view ``viewership`` and the enriched ones
+    as ``merged`` for SQL in this session; return each view's row count."""
+    clean = clean_sessions(load_sessions(spark, root))
+    clean.select(*CLEAN_COLUMNS).createOrReplaceTempView("viewership")
+    enrich_sessions(clean, load_subscribers(spark, root)).select(*ENRICHED_COLUMNS).createOrReplaceTempView("merged")
+    counts = [spark.table(v).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(v).alias("view_name"), "rows") for v in ("viewership", "merged")]
+    return counts[0].unionByName(counts[1])
+
+
 def clean_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "clean-sessions")
     write_clean_sessions(load_sessions(spark, root), f"{work}/clean_sessions", f"{work}/rejected_sessions")
@@ -155,7 +176,8 @@ def subscriber_update_audit_job(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "dedupe-sessions")
-    write_deduplicated(load_sessions(spark, root), f"{work}/sessions_deduplicated")
+    report = write_deduplicated(load_sessions(spark, root), f"{work}/sessions_deduplicated")
+    report.write.mode("overwrite").parquet(f"{work}/rows_removed")
     return spark.read.parquet(f"{work}/sessions_deduplicated")
 
 
@@ -181,7 +203,7 @@ def export_dashboard_tables_job(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_reports(audience: Audience, catalog: DataFrame | None = None) -> dict[str, DataFrame]:
     """Every audience report over one set of inputs, by name."""
-    from viewlens.operators import behaviour, content, demographics, scheduling, trends, viewers
+    from viewlens.operators import behaviour, content, demographics, models, scheduling, trends, viewers
 
     a, c, p = audience, audience.clean, audience.profiles
     out = {
@@ -238,6 +260,14 @@ def audience_reports(audience: Audience, catalog: DataFrame | None = None) -> di
         "peak_concurrency": behaviour.peak_concurrency(c),
         "daily_rolling_reach": behaviour.daily_rolling_reach(c),
         "channel_month_growth": behaviour.channel_month_growth(c),
+        "channel_churn": behaviour.channel_churn(c),
+        "channel_recommendations": models.channel_recommendations(c),
+        "daily_sessions_forecast": models.forecast_sessions(models.daily_genre_sessions(a)),
+        "viewer_segments": (segments := models.viewer_segments(c, p)),
+        "viewer_segment_profiles": models.segment_profiles(segments),
+        "march_activity_model": (march := models.activity_model(c, p, models.latest_march(c))),
+        "activity_model_quality": models.activity_model_quality(march),
+        "winback_priorities": models.winback_priorities(c, p),
         "approx_daily_channel_reach": content.approx_daily_channel_reach(c),
         "approx_duration_quantiles": content.approx_duration_quantiles(c),
     }
@@ -259,6 +289,7 @@ def quarterly_audience_run(spark: SparkSession, root: str, out: str) -> DataFram
         "duration_parse_audit": quality.duration_parse_audit(sessions),
         "late_arrival_report": quality.late_arrival_report(sessions),
         "channel_name_variants": quality.channel_name_variants(sessions),
+        "session_length_outliers": quality.session_length_outliers(sessions),
         "demographic_value_audit": quality.demographic_value_audit(profiles),
         "subscriber_key_audit": quality.subscriber_key_audit(profiles),
     }

@@ -315,7 +315,8 @@ def channel_recommendations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def march_activity_model(spark: SparkSession, root: str) -> DataFrame:
-    return models.activity_model(clean(spark, root), load_subscribers(spark, root))
+    rows = clean(spark, root)
+    return models.activity_model(rows, load_subscribers(spark, root), models.latest_march(rows))
 
 
 def daily_sessions_forecast(spark: SparkSession, root: str) -> DataFrame:

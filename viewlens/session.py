@@ -15,7 +15,6 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
 }
 
@@ -43,14 +42,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that must cut lineage or keep progress write below this folder.  When
-    the setting is missing (a test session), one is created under the system
-    temporary folder and registered on the session.
+    the setting is missing on a local session, one is created under the system
+    temporary folder and registered on the session.  On a cluster the setting
+    is required, since machines do not share their temporary folders.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         sc_dir = spark.sparkContext.getCheckpointDir()
         root = sc_dir
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         import tempfile
 
         root = tempfile.mkdtemp(prefix="viewlens-")
