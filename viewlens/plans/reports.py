@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import behaviour, changes, content, demographics, models, quality, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, content, demographics, lifecycle, models, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
@@ -333,3 +333,23 @@ def activity_model_quality(spark: SparkSession, root: str) -> DataFrame:
 
 def winback_priorities(spark: SparkSession, root: str) -> DataFrame:
     return models.winback_priorities(clean(spark, root), load_subscribers(spark, root))
+
+
+def viewer_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.viewer_tenure(clean(spark, root), load_subscribers(spark, root), tables.load_signups(spark, root))
+
+
+def new_subscriber_activation(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.new_subscriber_activation(clean(spark, root), tables.load_signups(spark, root))
+
+
+def lapsed_viewers(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.lapsed_viewers(clean(spark, root), load_subscribers(spark, root))
+
+
+def monthly_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.monthly_growth_accounting(clean(spark, root))
+
+
+def quiet_day_campaign(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.quiet_day_campaign(audience(spark, root))

@@ -62,7 +62,12 @@ CATALOG_SCHEMA = T.StructType(
     ]
 )
 
+# The signup log: one row per signup.
+SIGNUPS = "subscriber_signups"
+SIGNUPS_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("signed_up_at", T.TimestampNTZType())])
+
 SCHEMAS = {
+    SIGNUPS: SIGNUPS_SCHEMA,
     SESSIONS: SESSIONS_SCHEMA,
     SUBSCRIBERS: SUBSCRIBERS_SCHEMA,
     UPDATES: UPDATES_SCHEMA,
@@ -92,6 +97,10 @@ def load_updates(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, UPDATES)
 
 
+def load_signups(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, SIGNUPS)
+
+
 def load_catalog(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CATALOG)
 
