@@ -96,3 +96,13 @@ def test_views_answer_sql(spark, data_dir):
     assert counts["viewership"] == spark.sql("select * from viewership").count() == clean_sessions(load_sessions(spark, root)).count()
     assert counts["merged"] == spark.sql("select * from merged").count() >= counts["viewership"]
     assert load_subscribers(spark, root).count() > 0
+
+
+def test_visits_of_one_busy_account(spark):
+    start = dt.datetime(2016, 1, 5, 8)
+    rows = [(1, f"C{i % 3}", start + dt.timedelta(minutes=i, hours=5 * (i >= 300)), "0:02:00") for i in range(600)]
+    clean = clean_sessions(sessions_of(spark, rows))
+    got = [(r.visit_start.hour, r.sessions, r.channels, r.visit_mins) for r in behaviour.viewing_visits(clean).orderBy("visit_start").collect()]
+    assert got == [(10, 300, 3, 301.0), (20, 300, 3, 301.0)]
+    (day,) = behaviour.peak_concurrency(clean).where("view_date = '2016-01-05'").collect()
+    assert (day.peak_sessions, day.peak_at) == (2, dt.datetime(2016, 1, 5, 10, 1))
