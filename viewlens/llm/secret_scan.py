@@ -46,7 +46,8 @@ def load_ranks(path: str | None = None) -> bytes:
 
 
 @functools.lru_cache(1)
-def _encoding(ranks: bytes) -> tiktoken.Encoding:
+def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+    """The tokenizer of a rank file's bytes, kept for the next batch of a task."""
     pairs = (line.split() for line in ranks.splitlines())
     return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks={base64.b64decode(a): int(b) for a, b in pairs}, special_tokens={})
 
@@ -78,7 +79,7 @@ def with_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", r
     kept = [c for c in docs.columns if c != output]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks)
+        encoding = load_encoding(ranks)
         for batch in text_chunks(batches, text):
             spans = [[dict(zip(("kind", "start", "end"), s, strict=True)) for s in find_spans(t or "", encoding, max_ratio)] for t in batch.column(text).to_pylist()]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
