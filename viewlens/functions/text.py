@@ -23,9 +23,14 @@ def strip_space(value) -> Column:
     return F.regexp_replace(_col(value), f"^{WHITE_SPACE}+|{WHITE_SPACE}+$", "")
 
 
+def single_spaced(value) -> Column:
+    """Trim, and collapse inner white-space runs to one space."""
+    return F.regexp_replace(strip_space(value), f"{WHITE_SPACE}+", " ")
+
+
 def name_key(value) -> Column:
     """Trim, collapse inner white-space runs to one space, and lower-case."""
-    return F.lower(F.regexp_replace(strip_space(value), f"{WHITE_SPACE}+", " "))
+    return F.lower(single_spaced(value))
 
 
 def value_key(value) -> Column:
@@ -38,8 +43,12 @@ def sql_strip_space(expr: str) -> str:
     return f"regexp_replace({expr}, '^{WHITE_SPACE}+|{WHITE_SPACE}+$', '', 'g')"
 
 
+def sql_single_spaced(expr: str) -> str:
+    return f"regexp_replace({sql_strip_space(expr)}, '{WHITE_SPACE}+', ' ', 'g')"
+
+
 def sql_name_key(expr: str) -> str:
-    return f"lower(regexp_replace({sql_strip_space(expr)}, '{WHITE_SPACE}+', ' ', 'g'))"
+    return f"lower({sql_single_spaced(expr)})"
 
 
 def sql_value_key(expr: str) -> str:

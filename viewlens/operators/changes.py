@@ -61,6 +61,18 @@ def upsert_subscribers(subscribers: DataFrame, updates: DataFrame) -> DataFrame:
     return apply_winners(subscribers, winning_changes(updates))
 
 
+def deleted_ids(updates: DataFrame) -> DataFrame:
+    """Subscribers whose winning change is a delete."""
+    return winning_changes(updates).where("op = 'delete'").select("user_id")
+
+
+def without_id(sessions: DataFrame, ids: DataFrame) -> DataFrame:
+    """All sessions as stored, but with a NULL user_id where ``ids`` (each once) has it."""
+    marked = ids.select("user_id", F.lit(True).alias("_erased"))
+    kept = F.when(F.col("_erased").isNull(), F.col("user_id")).alias("user_id")
+    return sessions.join(marked, "user_id", "left").select(*[kept if c == "user_id" else c for c in sessions.columns])
+
+
 def subscriber_history(updates: DataFrame) -> DataFrame:
     """A versioned history: one row per valid change with its validity interval.
 
@@ -121,6 +133,12 @@ win AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY user_id ORDER B
 SELECT user_id, {_PROFILE} FROM subscribers WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM win)
 UNION ALL SELECT user_id, {_PROFILE} FROM win WHERE op = 'upsert'"""
 
+ERASE_DELETED_SUBSCRIBERS_SQL = f"""WITH {_VALID},
+gone AS (SELECT user_id FROM valid GROUP BY user_id HAVING arg_max(op, (changed_at, update_id)) = 'delete')
+SELECT CASE WHEN user_id NOT IN (SELECT user_id FROM gone) THEN user_id END AS user_id,
+       channel, started_at, duration_raw, ingested_at, batch_file
+FROM viewing_sessions"""
+
 SUBSCRIBER_HISTORY_SQL = f"""WITH {_VALID},
 d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY update_id) AS k FROM valid) WHERE k = 1),
 h AS (SELECT *, lead(changed_at) OVER (PARTITION BY user_id ORDER BY changed_at, update_id) AS valid_to,

@@ -14,12 +14,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import changes, quality
+from viewlens.operators import changes, curation, quality
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import CLEAN_COLUMNS, ENRICHED_COLUMNS, clean_sessions, enrich_sessions, rejected_sessions
 from viewlens.session import new_work_dir, path_exists
-from viewlens.sources import load_sessions, load_subscribers, load_updates
-from viewlens.sources.tables import PROFILE_COLUMNS, SUBSCRIBERS_SCHEMA
+from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates
+from viewlens.sources.tables import PROFILE_COLUMNS, SESSIONS, SIGNUPS, SUBSCRIBERS, SUBSCRIBERS_SCHEMA, UPDATES, load_signups
 
 
 def _write_by_date(df: DataFrame, path: str) -> None:
@@ -98,6 +98,52 @@ def write_deduplicated(sessions: DataFrame, path: str) -> DataFrame:
     )
 
 
+def write_subscriber_master(subscribers: DataFrame, updates: DataFrame, path: str, no_id_path: str) -> DataFrame:
+    """Write the subscriber master and set aside rows without an id; returns a one-row report of conflicts."""
+    subscribers.where("user_id is null").write.mode("overwrite").parquet(no_id_path)
+    curation.subscriber_master(subscribers, updates).write.mode("overwrite").parquet(path)
+    written = subscribers.sparkSession.read.parquet(path)
+    return written.agg(F.count(F.lit(1)).alias("subscribers"), F.count_if(F.col("conflicts") != "").alias("with_conflicts"))
+
+
+def write_curated_sessions(
+    sessions: DataFrame, subscribers: DataFrame, updates: DataFrame, catalog: DataFrame, path: str, undated_path: str, staging: str
+) -> None:
+    """Write each dated session once, partitioned by view date, and set aside undated ones.
+
+    Fails if the written table does not have exactly one row for each session.
+    """
+    spark = sessions.sparkSession
+    write_deduplicated(sessions, staging)
+    once = spark.read.parquet(staging)
+    once.where("started_at is null").write.mode("overwrite").parquet(undated_path)
+    _write_by_date(curation.curated_sessions(once, subscribers, updates, catalog), path)
+    expected, written = once.where("started_at is not null").count(), spark.read.parquet(path).count()
+    if written != expected:
+        raise RuntimeError(f"{path} has {written} rows for {expected} sessions")
+
+
+def erase_deleted_subscribers(tables: dict[str, DataFrame], out: str) -> DataFrame:
+    """Write new versions of the tables without the subscribers that the change feed deleted.
+
+    Sessions stay but lose their id; all other rows of these subscribers go.
+    ``tables`` maps table names to their rows, the change feed included.
+    Returns how many rows of each table were changed.
+    """
+    spark = tables[UPDATES].sparkSession
+    changes.deleted_ids(tables[UPDATES]).write.mode("overwrite").parquet(f"{out}/erased_ids")
+    ids = spark.read.parquet(f"{out}/erased_ids")
+    report = None
+    for name, rows in tables.items():
+        kept = changes.without_id(rows, ids) if name == SESSIONS else rows.join(ids, "user_id", "left_anti").select(rows.columns)
+        kept.write.mode("overwrite").parquet(f"{out}/{name}.parquet")
+        measure = F.count("user_id") if name == SESSIONS else F.count(F.lit(1))
+        after = spark.read.parquet(f"{out}/{name}.parquet").agg(measure.alias("after"))
+        one = after.select(F.lit(name).alias("table_name"), (rows.agg(measure).scalar() - F.col("after")).alias("rows_changed"))
+        report = one if report is None else report.unionByName(one)
+    return report
+
+
 DASHBOARD_REPORTS = ["kpi_summary", "daily_trend", "weekly_growth", "channel_performance", "demographic_matrix", "activation_rate"]
 CONTACT_FIELDS = {"name", "surname", "email", "social_handle"}
 
@@ -181,6 +227,29 @@ def dedupe_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/sessions_deduplicated")
 
 
+def subscriber_master_job(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "subscriber-master")
+    report = write_subscriber_master(load_subscribers(spark, root), load_updates(spark, root), f"{work}/subscriber_master", f"{work}/without_id")
+    report.write.mode("overwrite").parquet(f"{work}/conflicts")
+    return spark.read.parquet(f"{work}/subscriber_master")
+
+
+def curated_sessions_job(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "curated-sessions")
+    write_curated_sessions(
+        load_sessions(spark, root), load_subscribers(spark, root), load_updates(spark, root), load_catalog(spark, root),
+        f"{work}/curated_sessions", f"{work}/undated_sessions", f"{work}/sessions_deduplicated",
+    )
+    return spark.read.parquet(f"{work}/curated_sessions").select(curation.CURATED_COLUMNS)
+
+
+def erase_deleted_subscribers_job(spark: SparkSession, root: str) -> DataFrame:
+    work = new_work_dir(spark, "erasure")
+    loaders = {SESSIONS: load_sessions, SUBSCRIBERS: load_subscribers, UPDATES: load_updates, SIGNUPS: load_signups}
+    erase_deleted_subscribers({name: load(spark, root) for name, load in loaders.items()}, work).write.parquet(f"{work}/rows_changed")
+    return load_sessions(spark, work)
+
+
 def duration_parse_audit_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "duration-audit")
     sessions = load_sessions(spark, root)
@@ -280,8 +349,6 @@ def quarterly_audience_run(spark: SparkSession, root: str, out: str) -> DataFram
     """The whole analysis in one session: audits, then clean and enriched
     tables persisted once, then every report written as its own table.
     Returns one row per written table with its row count."""
-    from viewlens.sources import load_catalog
-
     sessions, profiles = load_sessions(spark, root), load_subscribers(spark, root)
     audits = {
         "null_audit_sessions": quality.null_audit_sessions(sessions),

@@ -353,3 +353,7 @@ def monthly_growth_accounting(spark: SparkSession, root: str) -> DataFrame:
 
 def quiet_day_campaign(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.quiet_day_campaign(audience(spark, root))
+
+
+def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return behaviour.shared_accounts(clean_sessions(quality.dedupe_sessions(load_sessions(spark, root))))
