@@ -1,7 +1,7 @@
 """Select documents that resemble good ones, by importance resampling.
 
-Two generative models of hashed words are counted: one over documents labelled
-good, one over all raw text.  The sum of a document's log ratios is its log
+Two generative models of hashed words and word pairs are counted: one over
+documents labelled good, one over all raw text.  The sum of a document's log ratios is its log
 importance weight.  Documents are then drawn without replacement by adding
 Gumbel noise to the weights and keeping the k largest sums.
 """
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from viewlens.llm.storage import saved
-from viewlens.llm.words import PUNCTUATED, find_words, hash_words, text_chunks
+from viewlens.llm.words import PUNCTUATED, find_words, hash_windows, hash_words, text_chunks
 
-BITS = 20  # the models have 2**20 hash buckets
+BITS = 20  # the models have 2**20 hash buckets, one half for words and one for pairs
 SLICE = 1 << 14  # buckets that travel in one row
 TARGET_ROWS = 50_000
 REPEATS = 4
-MIN_EVIDENCE = 2.5
+MIN_EVIDENCE = (2.5, 12.0)  # for words and for pairs; pairs of a copied passage all deviate together, so they need far more
 MIN_WEIGHT = -3.0
 TEMPERATURE = 0.25
 
@@ -38,7 +38,7 @@ class Selection(NamedTuple):
 
 
 def document_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of row and bucket, one for each distinct word of a text, in order.
+    """Pairs of row and bucket, one for each distinct n-gram of a text, in order.
 
     Words are in lower case, with punctuation apart.  From the fourth on, equal
     words in a row count as marks of repetition instead, one mark for each
@@ -50,18 +50,21 @@ def document_buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     place = np.arange(len(hashes))
     changed = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[: len(hashes)]
     run = place - np.maximum.accumulate(np.where(changed, place, 0))
-    buckets = np.where(run >= REPEATS - 1, np.log2(run + 1), hashes >> np.uint64(64 - BITS)).astype(np.int64)
-    pairs = np.unique(row * (1 << BITS) + buckets)
-    return pairs >> BITS, pairs & ((1 << BITS) - 1)
+    marks = run >= REPEATS - 1
+    word_buckets = np.where(marks, np.log2(run + 1), hashes >> np.uint64(65 - BITS)).astype(np.int64)
+    inside = np.flatnonzero((row[1:] == row[:-1]) & ~marks[1:])
+    pair_buckets = (hash_windows(hashes, 2)[inside] >> np.uint64(65 - BITS)).astype(np.int64) | 1 << (BITS - 1)
+    found = np.unique(np.append(row << BITS | word_buckets, row[inside] << BITS | pair_buckets))
+    return found >> BITS, found & ((1 << BITS) - 1)
 
 
-def fit_ratios(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARGET_ROWS, min_evidence: float = MIN_EVIDENCE) -> np.ndarray:
+def fit_ratios(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARGET_ROWS, min_evidence: tuple[float, float] = MIN_EVIDENCE) -> np.ndarray:
     """Log ratio of the target and raw models for each bucket.
 
     The raw model counts every document.  The target model counts at most
     ``target_rows`` of the documents in ``good_ids``, drawn by a hash of the
     id.  A bucket whose count differs from the expected one by fewer than
-    ``min_evidence`` standard deviations has ratio 0, so that long documents
+    ``min_evidence`` standard deviations (for words, for pairs) has ratio 0, so that long documents
     do not gather noise.
     """
     target = good_ids.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(target_rows)
@@ -92,7 +95,7 @@ def fit_ratios(docs: DataFrame, good_ids: DataFrame, target_rows: int = TARGET_R
     (raw, good), (n_raw, n_good) = counts[:, : 1 << BITS], counts[:, 1 << BITS]
     expected = raw * (n_good / max(1, n_raw))
     ratios = np.log((good + 0.5) / (expected + 0.5))
-    ratios[np.abs(good - expected) < min_evidence * np.sqrt(expected + 1)] = 0
+    ratios[np.abs(good - expected) < np.repeat(min_evidence, 1 << (BITS - 1)) * np.sqrt(expected + 1)] = 0
     return ratios.astype(np.float32)
 
 
