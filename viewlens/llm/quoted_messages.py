@@ -1,14 +1,16 @@
 """Rebuild conversations from messages that quote each other.
 
 Quoted lines start with one ``>`` for each level of quoting.  The sentences of
-every level are normalised and hashed.  A quoted sentence belongs to the message
-that first wrote it unquoted.  A message answers the one it quotes most, and
-following these links leads to the start of its conversation.
+every level are normalised and hashed, alone and together with the levels
+quoted below them.  A quoted sentence belongs to the message that wrote it
+unquoted above the same quotations; of several such messages, to the latest one
+before the quotation.  A message answers the one it quotes most, and following
+these links leads to the start of its conversation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.llm.storage import saved
@@ -27,42 +29,76 @@ def parse_lines(text: Column) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), r"\r?\n"), parse)
 
 
-def own_text(lines: Column) -> Column:
-    """The lines that are not quoted, without the "... wrote:" that introduces a quotation."""
+def level_lines(lines: Column, level: Column) -> Column:
+    """The contents of one level's lines, without the "... wrote:" that introduces a deeper quotation."""
 
     def kept(line: Column, i: Column) -> Column:
         following = F.get(lines, i + 1)["level"]
-        return (line["level"] == 0) & ~(line["content"].rlike(r"wrote:\s*$") & (F.coalesce(following, F.lit(0)) > 0))
+        return (line["level"] == level) & ~(line["content"].rlike(r"wrote:\s*$") & (F.coalesce(following, F.lit(0)) > level))
+
+    return F.transform(F.filter(lines, kept), lambda line: line["content"])
 
-    return F.trim(F.array_join(F.transform(F.filter(lines, kept), lambda line: line["content"]), "\n"), F.lit(" \n"))
 
+def own_text(lines: Column) -> Column:
+    """The lines that are not quoted."""
+    return F.trim(F.array_join(level_lines(lines, F.lit(0)), "\n"), F.lit(" \n"))
 
-def sentences(messages: DataFrame) -> DataFrame:
-    """Hash and length of every sentence, as rows (message_id, sent, level, hash, chars).
 
-    Quoting often breaks lines anew, so a level's lines are joined first; case
-    and white space make no difference.
+def passages(messages: DataFrame) -> DataFrame:
+    """Every sentence and every level's whole text, as rows (message_id, sent, level, passage, chars, below, key).
+
+    Each has one row for every number ``below`` of levels quoted under it, from
+    none to all; ``key`` hashes the passage and these levels.  Quoting often
+    breaks lines anew, so a level's lines are joined first; case and white
+    space make no difference.
+    """
+    plain = lambda text: F.trim(F.lower(F.regexp_replace(text, r"\s+", " ")))
+    levels = F.array_sort(F.array_distinct(F.concat(F.array(F.lit(0)), F.transform("lines", lambda line: line["level"]))))
+    texts = F.transform(levels, lambda level: F.struct(level.alias("level"), plain(F.array_join(level_lines(F.col("lines"), level), " ")).alias("text")))
+    part = lambda part: F.struct(F.xxhash64(part).alias("passage"), F.length(part).alias("chars"))
+    parts = lambda text: F.transform(F.array_distinct(F.concat(F.split(text, r"(?<=[.!?]) "), F.array(text))), part)
+    hashed = F.transform("texts", lambda t: F.struct(t["level"].alias("level"), F.xxhash64(t["text"]).alias("whole"), parts(t["text"]).alias("parts")))
+    # Saved, so that later steps which read the rows twice do not parse the texts twice.
+    rows = saved(messages.select("message_id", "sent", texts.alias("texts")).select("message_id", "sent", hashed.alias("levels")), "levels")
+    rows = rows.select("message_id", "sent", F.col("levels.whole").alias("hashes"), F.posexplode("levels").alias("place", "at"))
+    under = F.slice("hashes", F.col("place") + 2, F.size("hashes"))
+    rows = rows.select("message_id", "sent", "at.level", under.alias("under"), F.inline("at.parts")).where("chars > 0")
+    rows = rows.select("*", F.explode(F.sequence(F.lit(0), F.size("under"))).alias("below"))
+    return rows.withColumn("key", F.xxhash64("passage", "below", F.slice("under", F.lit(1), F.col("below")))).drop("under")
+
+
+def find_authors(parts: DataFrame) -> DataFrame:
+    """Add to each quoted passage its ``author`` (sent, message_id): the latest earlier message that wrote its key unquoted.
+
+    Rows are cut into ranges of key and time, so that a passage found in very
+    many messages is spread over many tasks; what one range hands to the next
+    is a single row.
     """
-    levels = F.array_distinct(F.transform("lines", lambda line: line["level"]))
-    rows = messages.select("message_id", "sent", "own", "lines", F.explode(levels).alias("level"))
-    quoted = F.array_join(F.transform(F.filter("lines", lambda line: line["level"] == F.col("level")), lambda line: line["content"]), " ")
-    text = F.trim(F.lower(F.regexp_replace(F.when(F.col("level") == 0, F.col("own")).otherwise(quoted), r"\s+", " ")))
-    rows = rows.select("message_id", "sent", "level", F.explode(F.array_distinct(F.split(text, r"(?<=[.!?]) "))).alias("sentence"))
-    return rows.where("sentence != ''").select("message_id", "sent", "level", F.xxhash64("sentence").alias("hash"), F.length("sentence").alias("chars"))
+    author = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
+    parts = parts.repartitionByRange("key", "sent", "message_id").withColumn("range", F.spark_partition_id())
+    parts = saved(parts, "passages").withColumn("author", author)
+    ends = parts.groupBy("range").agg(F.min("key").alias("first"), F.max(F.struct("key", "author")).alias("last"))
+    edges = ends.select("range", "last.key", "last.author").unionByName(ends.select("range", F.col("first").alias("key")), allowMissingColumns=True)
+    before = Window.partitionBy("key").orderBy("range").rangeBetween(Window.unboundedPreceding, -1)
+    carried = edges.select("range", "key", F.max("author").over(before).alias("carried")).where("carried is not null").distinct()
+    # A message's quotations come before what it writes itself.
+    within = Window.partitionBy("range", "key").orderBy("sent", "message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
+    found = parts.withColumn("author", F.last("author", ignorenulls=True).over(within)).where("level > 0")
+    found = found.join(F.broadcast(carried), ["range", "key"], "left")
+    return found.withColumn("author", F.coalesce("author", "carried")).where("author is not null").drop("range", "carried")
 
 
 def find_parents(messages: DataFrame) -> DataFrame:
     """The message that each one answers, as rows (message_id, parent_id), for those that quote an earlier message.
 
     It is the one quoted with the most characters at the outermost level of
-    quoting that leads to any message; of equal ones, the latest.
+    quoting that leads to any message; of equal ones, the latest.  Each passage
+    counts for the author with whom it shares the most levels quoted below.
     """
-    parts = sentences(messages)
-    written = parts.where("level = 0").groupBy("hash").agg(F.min(F.struct("sent", "message_id")).alias("original"))
-    quotes = parts.where("level > 0").join(written, "hash").where(F.col("original") < F.struct("sent", "message_id"))
-    counts = quotes.groupBy("message_id", "level", "original").agg(F.sum("chars").alias("chars"))
-    best = counts.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "chars", "original")).alias("best"))
-    return best.select("message_id", F.col("best.original.message_id").alias("parent_id"))
+    quotes = find_authors(passages(messages)).groupBy("message_id", "level", "passage", "chars").agg(F.max_by("author", "below").alias("author"))
+    counts = quotes.groupBy("message_id", "level", "author").agg(F.sum("chars").alias("chars"))
+    best = counts.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "chars", "author")).alias("best"))
+    return best.select("message_id", F.col("best.author.message_id").alias("parent_id"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
