@@ -4,7 +4,9 @@ Keys with a known form are found by pattern: assignments such as
 ``password=...``, cloud access keys and long hexadecimal strings.  Any other
 long run of key characters is tested with a byte-pair vocabulary learned from
 ordinary text.  Language takes two or more characters per token; random
-strings take fewer, since their character pairs are rare.  Digests and
+strings take fewer, since their character pairs are rare.  If a run as a whole
+reads like language, its parts between separators are tested, so that a name or
+path does not hide the key behind it.  Digests and
 identifiers of a known form are random too but no secrets, and are left out
 of that test.
 """
@@ -32,6 +34,9 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 # Forms of MD5, SHA-1 and SHA-2 digests, of UUIDs and of plain numbers.
 KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128}|[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9_=+/-]+)")
+KNOWN_PART = re.compile(r"(?<![A-Za-z0-9])(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})(?![A-Za-z0-9])")
+PIECE = re.compile(r"[A-Za-z0-9]+")
+MIN_KEY = 20
 # A key mixes digits, or cases within a word; runs of letters in one case are long words.
 MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]")
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,13 +67,50 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_RA
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
     base = list(found)
     for m in RUN.finditer(text):
-        if not MIXED.search(m[0]) or KNOWN.fullmatch(m[0]) or any(a < m.end() and m.start() < b for _, a, b in base):
-            continue
-        if len(m[0]) < max_ratio * len(encoding.encode_ordinary(m[0])):
+        covered = [(a, b) for _, a, b in base if a < m.end() and m.start() < b]
+        if not covered and _is_random(text, *m.span(), encoding, max_ratio):
             found.append(("random", *m.span()))
+        elif MIXED.search(m[0]) and not KNOWN.fullmatch(m[0]):
+            start = m.start()
+            for a, b in sorted([*covered, *(k.span() for k in KNOWN_PART.finditer(text, *m.span())), (m.end(), m.end())]):
+                found += [("random", *part) for part in random_parts(text, start, a, encoding, max_ratio)]
+                start = max(start, b)
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, max_ratio: float = MAX_RATIO) -> list[tuple[int, int]]:
+    """Bounds of the random strings in a stretch of key characters.
+
+    They begin and end at separators.  Keys may hold separators themselves, so
+    neighbouring pieces are joined as long as that adds more surplus tokens
+    than it costs.
+    """
+    if end - start < MIN_KEY:
+        return []
+    pieces = [m.span() for m in PIECE.finditer(text, start, end)]
+    surplus = [max_ratio * len(encoding.encode_ordinary(text[a:b])) - (b - a) for a, b in pieces]
+    found, first = [], 0
+    while first < len(pieces):
+        total, most, last, at = 0.0, 0.0, first, first
+        while at < len(pieces) and total >= 0:
+            total, at = total + surplus[at], at + 1
+            if total > most:
+                most, last = total, at
+        if last > first:
+            a, b = pieces[first][0], pieces[last - 1][1]
+            while b < end and text[b] == "=":  # padding
+                b += 1
+            if _is_random(text, a, b, encoding, max_ratio):
+                found.append((a, b))
+        first = max(last, first + 1)
+    return found
+
+
+def _is_random(text: str, start: int, end: int, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
+    part = text[start:end]
+    return len(part) >= MIN_KEY and bool(MIXED.search(part)) and not KNOWN.fullmatch(part) and len(part) < max_ratio * len(encoding.encode_ordinary(part))
+
+
 def with_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", ranks: bytes | None = None, max_ratio: float = MAX_RATIO) -> DataFrame:
     """Add the secrets of a text column as an array of (kind, start, end).
 
