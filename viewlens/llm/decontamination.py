@@ -4,6 +4,9 @@ If a passage of n characters occurs in a text with at most e edits, then the
 two share at least n + 1 - q(e + 1) of their q-grams, and these lie on e + 1
 neighbouring diagonals (the q-gram lemma).  Shared q-grams are counted in bands
 of diagonals; only regions that reach the bound are aligned, within the band.
+
+Short passages that overlap are looked for beside the long ones, so that a
+document which quotes only a stretch of an item is found too.
 """
 
 from __future__ import annotations
@@ -23,6 +26,8 @@ Q = 8
 MAX_EDITS = 0.08
 MIN_CHARS = 40
 PASSAGE_CHARS = 150
+EXCERPT_CHARS = 50
+EXCERPT_STEP = 25  # any EXCERPT_CHARS + EXCERPT_STEP characters of an item hold a whole excerpt
 BLOCK_CHARS = 4_000_000  # of benchmark text that one pass over the documents looks for
 _TABLE_BITS = 22
 
@@ -31,6 +36,7 @@ class Passages(NamedTuple):
     """Passages of a benchmark, and where each of their q-grams occurs."""
 
     items: list[int]
+    starts: list[int]
     texts: list[np.ndarray]
     edits: np.ndarray
     needed: np.ndarray
@@ -55,13 +61,19 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passages:
-    """Cut items into passages of at most ``PASSAGE_CHARS`` characters and index their q-grams."""
-    ids, texts = [], []
+    """Cut items into passages of at most ``PASSAGE_CHARS`` characters and into overlapping excerpts, and index their q-grams."""
+    ids, starts, texts = [], [], []
     for item, text in items:
         codes = characters([text.strip()])[0]
         if len(codes) >= MIN_CHARS:
             parts = np.array_split(codes, math.ceil(len(codes) / PASSAGE_CHARS))
+            places = [0, *np.cumsum([len(part) for part in parts])[:-1].tolist()]
+            if (more := len(codes) - EXCERPT_CHARS) > 0:
+                excerpts = np.linspace(0, more, math.ceil(more / EXCERPT_STEP) + 1).astype(int).tolist()
+                parts += [codes[at : at + EXCERPT_CHARS] for at in excerpts]
+                places += excerpts
             ids += [item] * len(parts)
+            starts += places
             texts += parts
     lengths = np.array([len(t) for t in texts], np.int64)
     edits = (lengths * max_edits).astype(np.int64)
@@ -74,7 +86,7 @@ def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passa
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[grams >> np.uint64(64 - _TABLE_BITS)] = True
     passage = np.repeat(np.arange(len(texts)), counts)[order]
-    return Passages(ids, texts, edits, np.maximum(lengths + 1 - Q * (edits + 1), 1), table, grams, np.append(first, len(order)), passage, place[order])
+    return Passages(ids, starts, texts, edits, np.maximum(lengths + 1 - Q * (edits + 1), 1), table, grams, np.append(first, len(order)), passage, place[order])
 
 
 def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -127,15 +139,17 @@ def align(codes: np.ndarray, starts: np.ndarray, passage: np.ndarray, edits: int
 def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDITS) -> DataFrame:
     """Benchmark items (item_id, text) that documents (doc_id, text) hold, as rows (doc_id, item_id, passages, edits).
 
-    Items longer than ``PASSAGE_CHARS`` characters are looked for in parts;
-    ``passages`` counts the parts found and ``edits`` their edits.  Case and
+    Items longer than ``PASSAGE_CHARS`` characters are looked for in parts, and
+    all items in overlapping excerpts, so that every unchanged stretch of 75 or
+    more characters is found.  ``passages`` counts the parts found that do not
+    overlap and ``edits`` their edits.  Case and
     the kind and amount of white space make no difference.  Null texts, and
     items of fewer than ``MIN_CHARS`` characters, match nothing.  A large
     benchmark is split into blocks, each with its own pass over the documents.
     """
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     blocks = math.ceil((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS) or 1
-    schema = "doc_id long, item_id long, passage int, edits int"
+    schema = "doc_id long, item_id long, start int, chars int, edits int"
     found = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()  # about BLOCK_CHARS characters
@@ -144,17 +158,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
         def search(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
             if not known.value.texts:
                 return
-            items = np.array(known.value.items, np.int64)
+            items, starts = np.array(known.value.items, np.int64), np.array(known.value.starts, np.int32)
+            chars = np.array([len(t) for t in known.value.texts], np.int32)
             for batch in text_chunks(batches):
                 row, passage, edits = find_passages(batch.column("text").to_pylist(), known.value)
-                columns = [batch.column("doc_id").take(pa.array(row)), pa.array(items[passage]), pa.array(passage.astype(np.int32)), pa.array(edits.astype(np.int32))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "passage", "edits"])
+                columns = [batch.column("doc_id").take(pa.array(row)), *map(pa.array, (items[passage], starts[passage], chars[passage], edits.astype(np.int32)))]
+                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "item_id", "start", "chars", "edits"])
 
         part = docs.select("doc_id", "text").mapInArrow(search, schema)
         found = part if found is None else found.unionAll(part)
     # A passage may show up in two neighbouring bands, or twice in a text.
-    best = found.groupBy("doc_id", "item_id", "passage").agg(F.min("edits").alias("edits"))
-    return best.groupBy("doc_id", "item_id").agg(F.count("*").alias("passages"), F.sum("edits").alias("edits"))
+    best = found.groupBy("doc_id", "item_id", "start", "chars").agg(F.min("edits").alias("edits"))
+    parts = F.array_sort(F.collect_list(F.struct("start", (-F.col("chars")).alias("less"), "edits")))  # the longest of each start first
+    none = F.struct(F.lit(0).alias("end"), F.lit(0).cast("long").alias("passages"), F.lit(0).cast("long").alias("edits"))
+
+    def count(done, part):
+        more = F.struct((part["start"] - part["less"]).alias("end"), (done["passages"] + 1).alias("passages"), (done["edits"] + part["edits"]).alias("edits"))
+        return F.when(part["start"] >= done["end"], more).otherwise(done)
+
+    counted = best.groupBy("doc_id", "item_id").agg(parts.alias("parts")).withColumn("sums", F.aggregate("parts", none, count))
+    return counted.select("doc_id", "item_id", "sums.passages", "sums.edits")
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
