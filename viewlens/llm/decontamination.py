@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.llm.words import mix, spans, text_chunks
+from viewlens.llm.words import hash_windows, mix, spans, text_chunks
 
 Q = 8
 MAX_EDITS = 0.08
@@ -45,6 +45,7 @@ class Passages(NamedTuple):
     first: np.ndarray
     passage: np.ndarray
     place: np.ndarray
+    short: dict[int, dict[int, list[int]]]  # by length and hash; these must occur unchanged
 
 
 def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +63,7 @@ def characters(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passages:
     """Cut items into passages of at most ``PASSAGE_CHARS`` characters and into overlapping excerpts, and index their q-grams."""
-    ids, starts, texts = [], [], []
+    ids, starts, texts, short = [], [], [], {}
     for item, text in items:
         codes = characters([text.strip()])[0]
         if len(codes) >= MIN_CHARS:
@@ -75,10 +76,16 @@ def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passa
             ids += [item] * len(parts)
             starts += places
             texts += parts
+        elif len(codes):
+            value = int(hash_windows(codes.astype(np.uint64), len(codes))[0])
+            short.setdefault(len(codes), {}).setdefault(value, []).append(len(texts))
+            ids.append(item)
+            starts.append(0)
+            texts.append(codes)
     lengths = np.array([len(t) for t in texts], np.int64)
     edits = (lengths * max_edits).astype(np.int64)
     codes = np.concatenate(texts) if texts else np.zeros(0, np.uint32)
-    counts = np.maximum(lengths - Q + 1, 0)
+    counts = np.where(lengths < MIN_CHARS, 0, lengths - Q + 1)
     place = spans(np.zeros(len(texts), np.int64), counts)
     grams = _grams(codes)[spans(np.cumsum(lengths) - lengths, counts)]
     order = np.argsort(grams, kind="stable")
@@ -86,7 +93,7 @@ def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passa
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[grams >> np.uint64(64 - _TABLE_BITS)] = True
     passage = np.repeat(np.arange(len(texts)), counts)[order]
-    return Passages(ids, starts, texts, edits, np.maximum(lengths + 1 - Q * (edits + 1), 1), table, grams, np.append(first, len(order)), passage, place[order])
+    return Passages(ids, starts, texts, edits, np.maximum(lengths + 1 - Q * (edits + 1), 1), table, grams, np.append(first, len(order)), passage, place[order], short)
 
 
 def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -118,10 +125,30 @@ def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray,
         rows.append(np.searchsorted(offsets, middle[good], "right") - 1)
         found.append(np.full(good.sum(), number))
         edits.append(distances[good])
+    if exact := find_short(codes, offsets, known):
+        row, number = np.array(exact, np.int64).T
+        rows.append(row)
+        found.append(number)
+        edits.append(np.zeros(len(row), np.int64))
     empty = np.zeros(0, np.int64)
     return tuple(np.concatenate(x) if x else empty for x in (rows, found, edits))
 
 
+def find_short(codes: np.ndarray, offsets: np.ndarray, known: Passages) -> list[tuple[int, int]]:
+    """Rows and passages of the short items that occur unchanged and do not begin or end inside a word."""
+    found = set()
+    for size, numbers in known.short.items():
+        hashes = hash_windows(codes.astype(np.uint64), size)
+        places = np.flatnonzero(np.isin(hashes, np.array(list(numbers), np.uint64)))
+        rows = np.searchsorted(offsets, places, "right") - 1
+        for at, row in zip(places.tolist(), rows.tolist(), strict=True):
+            end = at + size
+            inside = lambda i: chr(codes[i - 1]).isalnum() and chr(codes[i]).isalnum()
+            if end <= offsets[row + 1] and not (at > offsets[row] and inside(at)) and not (end < offsets[row + 1] and inside(end)):
+                found |= {(row, number) for number in numbers[int(hashes[at])]}
+    return sorted(found)
+
+
 def align(codes: np.ndarray, starts: np.ndarray, passage: np.ndarray, edits: int) -> tuple[np.ndarray, np.ndarray]:
     """Edit distance of a passage to the best stretch of text near each start, within a band of diagonals, and a place inside that stretch."""
     band = np.arange(-edits, 3 * edits + 2)
@@ -140,12 +167,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, max_edits: float = MAX_EDI
     """Benchmark items (item_id, text) that documents (doc_id, text) hold, as rows (doc_id, item_id, passages, edits).
 
     Items longer than ``PASSAGE_CHARS`` characters are looked for in parts, and
-    all items in overlapping excerpts, so that every unchanged stretch of 75 or
+    in overlapping excerpts, so that every unchanged stretch of 75 or
     more characters is found.  ``passages`` counts the parts found that do not
     overlap and ``edits`` their edits.  Case and
-    the kind and amount of white space make no difference.  Null texts, and
-    items of fewer than ``MIN_CHARS`` characters, match nothing.  A large
-    benchmark is split into blocks, each with its own pass over the documents.
+    the kind and amount of white space make no difference.  Items of
+    fewer than ``MIN_CHARS`` characters must occur unchanged, as whole words.
+    Null and empty texts match nothing.  A large benchmark is split into blocks, each with its own pass over the documents.
     """
     benchmark = benchmark.select("item_id", "text").where("item_id is not null and text is not null")
     blocks = math.ceil((benchmark.agg(F.sum(F.length("text"))).first()[0] or 0) / BLOCK_CHARS) or 1
