@@ -72,8 +72,8 @@ def read_archives(archives: DataFrame) -> DataFrame:
     """Read the records of the archives in column ``path``.
 
     ``problem`` says what is wrong with a record whose frame, headers, length
-    or digest is not right; its payload is null.  After a damaged frame the
-    rest of the file is not read.  ``payload_bytes`` is the full payload's
+    or digest is not right; its payload is null.  After a damaged frame,
+    reading goes on at the next one.  ``payload_bytes`` is the full payload's
     length, for revisits too.
     """
 
@@ -93,7 +93,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
 
 
 def frames(path: str) -> Iterator[tuple[int, bytes | None, str | None]]:
-    """Offset and content of each frame of an archive; a frame that cannot be decoded ends it with a message."""
+    """Offset and content of each frame of an archive; a message instead of the content if it cannot be decoded."""
     with open_file(path) as file:
         head, dictionary, offset = file.read(8), None, 0
         if head[:4] == DICTIONARY_FRAME:
@@ -105,22 +105,41 @@ def frames(path: str) -> Iterator[tuple[int, bytes | None, str | None]]:
         decompressor = zstandard.ZstdDecompressor(dict_data=dictionary)
         rest = head
         while rest or (rest := file.read(1 << 20)):
-            frame, parts, used = decompressor.decompressobj(), [], 0
+            frame, parts, used, problem = decompressor.decompressobj(), [], 0, None
             try:
                 while not frame.eof:
                     if not rest and not (rest := file.read(1 << 20)):
-                        yield offset, None, "the last frame is cut off"
-                        return
+                        problem = "the last frame is cut off"
+                        break
                     parts.append(frame.decompress(rest))
                     used += len(rest)
                     rest = frame.unused_data if frame.eof else b""
             except zstandard.ZstdError as error:
-                yield offset, None, f"the frame cannot be decoded: {error}"
-                return
+                problem = f"the frame cannot be decoded: {error}"
+            if problem:
+                yield offset, None, problem
+                # A damaged length can reach over intact frames, so the search begins inside the damaged one.
+                if (offset := next_frame(file, offset + 1)) is None:
+                    return
+                file.seek(offset)
+                rest = b""
+                continue
             yield offset, b"".join(parts), None
             offset += used - len(rest)
 
 
+def next_frame(file, offset: int) -> int | None:
+    """Where the next frame header begins, from an offset on."""
+    file.seek(offset)
+    data = b""
+    while more := file.read(1 << 20):
+        data += more
+        if (at := data.find(zstandard.FRAME_HEADER)) >= 0:
+            return offset + at
+        offset, data = offset + max(0, len(data) - 3), data[-3:]
+    return None
+
+
 def parse_record(data: bytes) -> dict:
     """Fields of one record, or its ``problem``."""
     head, _, rest = data.partition(b"\r\n\r\n")
