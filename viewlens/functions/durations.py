@@ -14,10 +14,14 @@ Besides minutes as a double, the parsers give the length in whole
 milliseconds.  Both forms are exact in milliseconds (a second is 1000 ms and a
 day fraction is rounded to 0.0001 minute = 6 ms), so sums and means computed
 from ``duration_ms`` do not depend on the order in which partitions are added.
+Milliseconds are decimals, since a broken length can exceed a 64-bit integer;
+such a length has the precision of a double.
 """
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,7 +32,8 @@ DAY_FRACTION_PATTERN = r"\A[0-9]*\.?[0-9]+\z"
 
 MINUTES_PER_DAY = 1440
 MS_PER_MINUTE = 60_000
-LONGEST_MS = 2**63 - 1  # longer lengths count as this
+MILLIS = "decimal(28,0)"  # lengths that need more digits, beyond 10**17 years, count as the largest value
+LONGEST_MS = Decimal(10**28 - 1)
 
 FORMAT_MISSING = "missing"
 FORMAT_CLOCK = "clock"
@@ -81,10 +86,9 @@ def parse_columns(raw, fmt=None, parts=None) -> dict[str, Column]:
     is_c, is_f = fmt == FORMAT_CLOCK, fmt == FORMAT_DAY_FRACTION
     long_mins = raw.try_cast("double") * MINUTES_PER_DAY  # more days than the exact product holds
     ms = F.when(is_c, clock_ms).when(is_f, (day_mins * F.lit(MS_PER_MINUTE)).try_cast("bigint"))
-    return {
-        "duration_mins": F.when(is_c, hd * 60 + md + sd / 60).when(is_f, F.coalesce(day_mins.cast("double"), long_mins)),
-        "duration_ms": F.when(is_c | is_f, F.coalesce(ms, F.lit(LONGEST_MS))),
-    }
+    mins = F.when(is_c, hd * 60 + md + sd / 60).when(is_f, F.coalesce(day_mins.cast("double"), long_mins))
+    longer = F.coalesce((mins * MS_PER_MINUTE).try_cast(MILLIS), F.lit(LONGEST_MS).cast(MILLIS))
+    return {"duration_mins": mins, "duration_ms": F.when(is_c | is_f, F.coalesce(ms.cast(MILLIS), longer))}
 
 
 def duration_minutes(raw) -> Column:
@@ -97,5 +101,10 @@ def duration_minutes(raw) -> Column:
 
 
 def duration_millis(raw) -> Column:
-    """Session length in whole milliseconds (bigint), NULL when unreadable and at most ``LONGEST_MS``."""
+    """Session length in whole milliseconds (a decimal), NULL when unreadable."""
     return parse_columns(raw)["duration_ms"]
+
+
+def total_millis(length="duration_ms") -> Column:
+    """Sum of known lengths, which no single length can overflow; NULL if none is known."""
+    return F.sum(_col(length).cast(MILLIS))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.calendar import WEEKDAYS, weekday_order
 from viewlens.functions.classify import GENRE_ORDER, ordinal, present
+from viewlens.functions.durations import total_millis
 from viewlens.operators.measures import (
     SQL_SESSIONS,
     SQL_USERS,
@@ -117,7 +118,7 @@ def genre_summary_from_catalog(clean: DataFrame, catalog: DataFrame, unlisted: s
     meets the catalogue, whose size the planner checks before broadcasting.
     """
     parts = clean.groupBy("channel", "user_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("ms")
+        F.count(F.lit(1)).alias("n"), total_millis().alias("ms")
     )
     genres = catalog.select("channel", F.col("genre").alias("catalog_genre"))
     rows = parts.join(genres, "channel", "left").withColumn(

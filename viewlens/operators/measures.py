@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.calendar import WEEKDAYS, month_start, week_start
 from viewlens.functions.classify import age_group, day_type, genre, time_band
+from viewlens.functions.durations import total_millis
 from viewlens.functions.rounding import mean_minutes, ms_to_hours, ms_to_minutes, pct, sql_pct, sql_round_ratio
 from viewlens.operators.prepare import enrich_sessions, profile_keys
 
@@ -107,7 +108,7 @@ def rollup(
         aggs = [
             F.count(F.lit(1)).alias("sessions"),
             F.count("duration_ms").alias("known"),
-            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
+            total_millis().alias("total_ms"),
             F.count_distinct("user_id").alias("unique_users"),
         ]
         if weekdays:
@@ -123,7 +124,7 @@ def rollup(
     part_aggs = [
         F.count(F.lit(1)).alias("n"),
         F.count("duration_ms").alias("k"),
-        F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("ms"),
+        total_millis().alias("ms"),
     ]
     if weekdays:
         part_aggs += [F.count_if(F.col("day_of_week") == d).alias(f"wd_{d.lower()}") for d in WEEKDAYS]

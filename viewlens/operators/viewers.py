@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from viewlens.functions.calendar import week_start
 from viewlens.functions.classify import GENRE_ORDER, GENRES, TIER_ORDER, engagement_tier, genre, ordinal, present
+from viewlens.functions.durations import total_millis
 from viewlens.functions.rounding import mean_minutes, ms_to_hours, ms_to_minutes, pct, round_ratio
 from viewlens.functions.rounding import sql_pct, sql_round_ratio
 from viewlens.operators.prepare import CLEAN_CTE, GENRE_SQL
@@ -33,7 +34,7 @@ def user_activity(clean: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("total_sessions"),
             F.count_distinct("channel").alias("channels_watched"),
             F.count_distinct("view_date").alias("active_days"),
-            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
+            total_millis().alias("total_ms"),
             F.count("duration_ms").alias("known"),
             F.min("local_ts").alias("first_view"),
             F.max("local_ts").alias("last_view"),
@@ -119,7 +120,7 @@ def top_viewers(clean: DataFrame, profiles: DataFrame, k: int = 20) -> DataFrame
         .groupBy("user_id")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
+            total_millis().alias("total_ms"),
             F.count_distinct("channel").alias("channels_watched"),
         )
     )
@@ -237,7 +238,7 @@ def viewer_genre_mix(clean: DataFrame, mapping=GENRES) -> DataFrame:
         .groupBy("user_id")
         .agg(
             *[F.count_if(F.col("genre") == label).alias(name) for label, name in GENRE_FEATURES.items()],
-            F.sum(F.col("duration_ms").cast("decimal(20,0)")).alias("total_ms"),
+            total_millis().alias("total_ms"),
         )
     )
     top = F.greatest(*[F.col(n) for n in GENRE_FEATURES.values()])

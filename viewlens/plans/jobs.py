@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import changes, curation, quality
+from viewlens.operators import changes, curation, identity, quality
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import CLEAN_COLUMNS, ENRICHED_COLUMNS, clean_sessions, enrich_sessions, rejected_sessions
 from viewlens.session import new_work_dir, path_exists
@@ -234,6 +234,14 @@ def subscriber_master_job(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{work}/subscriber_master")
 
 
+def duplicate_people_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the links between ids of the subscriber master, and return the persons that they lead to."""
+    work = new_work_dir(spark, "duplicate-people")
+    links, totals = identity.linked_people(curation.subscriber_master(load_subscribers(spark, root), load_updates(spark, root)))
+    links.write.mode("overwrite").parquet(f"{work}/linked_ids")
+    return identity.duplicate_people(spark.read.parquet(f"{work}/linked_ids"), totals)
+
+
 def curated_sessions_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "curated-sessions")
     write_curated_sessions(

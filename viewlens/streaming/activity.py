@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from viewlens.functions.classify import engagement_tier
+from viewlens.functions.durations import total_millis
 from viewlens.functions.rounding import mean_minutes, ms_to_hours
 from viewlens.operators.prepare import clean_sessions
 from viewlens.session import path_exists
@@ -29,7 +30,7 @@ PARTS_SCHEMA = T.StructType(
         T.StructField("channel", T.StringType()),
         T.StructField("n", T.LongType()),
         T.StructField("known", T.LongType()),
-        T.StructField("ms", T.LongType()),
+        T.StructField("ms", T.DecimalType(38, 0)),
         T.StructField("first_view", T.TimestampNTZType()),
         T.StructField("last_view", T.TimestampNTZType()),
         T.StructField("applied_through", T.LongType()),
@@ -80,7 +81,7 @@ def _merge(parts_path: str, activity_path: str):
             .agg(
                 F.count(F.lit(1)).alias("n"),
                 F.count("duration_ms").alias("known"),
-                F.sum("duration_ms").alias("ms"),
+                total_millis().alias("ms"),
                 F.min("local_ts").alias("first_view"),
                 F.max("local_ts").alias("last_view"),
             )
