@@ -1,22 +1,8 @@
-"""Intermediate tables in the folder that all executors share."""
+"""Files in folders that all executors share."""
 
 from __future__ import annotations
 
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
-
-from viewlens.session import new_work_dir
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write a table below ``spark.checkpoint.dir`` and read it back.
-
-    Later jobs read the files instead of repeating the work, also after
-    executors are lost.
-    """
-    path = new_work_dir(df.sparkSession, purpose)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def open_file(uri: str, mode: str = "r"):
