@@ -17,7 +17,7 @@ import base64
 import functools
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 import tiktoken
@@ -37,8 +37,7 @@ KNOWN = re.compile(r"(?i:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-
 KNOWN_PART = re.compile(r"(?<![A-Za-z0-9])(?i:[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|[0-9a-f]{128}|[0-9a-f]{96}|[0-9a-f]{64}|[0-9a-f]{56}|[0-9a-f]{40}|[0-9a-f]{32})(?![A-Za-z0-9])")
 PIECE = re.compile(r"[A-Za-z0-9]+")
 MIN_KEY = 20
-# A key mixes digits, or cases within a word; runs of letters in one case are long words.
-MIXED = re.compile(r"[0-9].*[A-Za-z]|[A-Za-z].*[0-9]|[a-z].*[A-Z]")
+DIGIT, LETTER, SMALL, CAPITAL = map(re.compile, ("[0-9]", "[A-Za-z]", "[a-z]", "[A-Z]"))
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 MAX_RATIO = 1.9
 SPAN = T.StructType().add("kind", "string").add("start", "integer").add("end", "integer")
@@ -65,12 +64,18 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_RA
         found += [("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 6]
     found += [("access", *m.span()) for m in ACCESS.finditer(text)]
     found += [("hex", *m.span()) for m in HEX.finditer(text)]
-    base = list(found)
+    # Runs and the spans found so far are walked side by side; spans that overlap count as one.
+    base, at = merged((a, b) for _, a, b in found), 0
     for m in RUN.finditer(text):
-        covered = [(a, b) for _, a, b in base if a < m.end() and m.start() < b]
+        while at < len(base) and base[at][1] <= m.start():
+            at += 1
+        last = at
+        while last < len(base) and base[last][0] < m.end():
+            last += 1
+        covered = base[at:last]
         if not covered and _is_random(text, *m.span(), encoding, max_ratio):
             found.append(("random", *m.span()))
-        elif MIXED.search(m[0]) and not KNOWN.fullmatch(m[0]):
+        elif is_mixed(m[0]) and not KNOWN.fullmatch(m[0]):
             start = m.start()
             for a, b in sorted([*covered, *(k.span() for k in KNOWN_PART.finditer(text, *m.span())), (m.end(), m.end())]):
                 found += [("random", *part) for part in random_parts(text, start, a, encoding, max_ratio)]
@@ -78,6 +83,23 @@ def find_spans(text: str, encoding: tiktoken.Encoding, max_ratio: float = MAX_RA
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
 
+def merged(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans in order, with those that overlap joined."""
+    result = []
+    for start, end in sorted(spans):
+        if result and start < result[-1][1]:
+            result[-1] = (result[-1][0], max(end, result[-1][1]))
+        else:
+            result.append((start, end))
+    return result
+
+
+def is_mixed(part: str) -> bool:
+    """Whether a string mixes letters and digits, or has a capital after a small letter; others are long words or numbers."""
+    small = SMALL.search(part)
+    return bool((DIGIT.search(part) and LETTER.search(part)) or (small and CAPITAL.search(part, small.end())))
+
+
 def random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, max_ratio: float = MAX_RATIO) -> list[tuple[int, int]]:
     """Bounds of the random strings in a stretch of key characters.
 
@@ -108,7 +130,7 @@ def random_parts(text: str, start: int, end: int, encoding: tiktoken.Encoding, m
 
 def _is_random(text: str, start: int, end: int, encoding: tiktoken.Encoding, max_ratio: float) -> bool:
     part = text[start:end]
-    return len(part) >= MIN_KEY and bool(MIXED.search(part)) and not KNOWN.fullmatch(part) and len(part) < max_ratio * len(encoding.encode_ordinary(part))
+    return len(part) >= MIN_KEY and is_mixed(part) and not KNOWN.fullmatch(part) and len(part) < max_ratio * len(encoding.encode_ordinary(part))
 
 
 def with_secrets(docs: DataFrame, text: str = "text", output: str = "secrets", ranks: bytes | None = None, max_ratio: float = MAX_RATIO) -> DataFrame:
