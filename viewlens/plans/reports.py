@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import behaviour, changes, content, demographics, lifecycle, models, quality, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, clashes, content, demographics, lifecycle, models, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
@@ -357,3 +357,7 @@ def quiet_day_campaign(spark: SparkSession, root: str) -> DataFrame:
 
 def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
     return behaviour.shared_accounts(clean_sessions(quality.dedupe_sessions(load_sessions(spark, root))))
+
+
+def channel_clashes(spark: SparkSession, root: str) -> DataFrame:
+    return clashes.channel_clashes(clean_sessions(quality.dedupe_sessions(load_sessions(spark, root))))
