@@ -8,7 +8,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["viewing_sessions", "subscribers", "subscriber_updates", "channel_catalog"]
+TABLES = ["viewing_sessions", "subscribers", "subscriber_updates", "subscriber_signups", "channel_catalog"]
 
 
 def duckdb_rows(root: str, sql: str):

@@ -121,6 +121,26 @@ def subscriber_update_audit(updates: DataFrame, subscribers: DataFrame) -> DataF
     )
 
 
+def table_differences(old: DataFrame, new: DataFrame) -> DataFrame:
+    """The changes that turn one version of a subscriber table into another: (change, copies, the row).
+
+    Rows are equal when all their columns are, NULL equal to NULL.  A row that
+    occurs more often in the new version is an insert, a row that occurs less
+    often a delete, and ``copies`` says by how many.
+    """
+    columns = ["user_id", *PROFILE_COLUMNS]
+    counted = old.select(*columns, F.lit(-1).alias("n")).unionAll(new.select(*columns, F.lit(1).alias("n"))).groupBy(columns).agg(F.sum("n").alias("n"))
+    return counted.where("n != 0").select(F.when(F.col("n") > 0, "insert").otherwise("delete").alias("change"), F.abs("n").alias("copies"), *columns)
+
+
+def apply_differences(old: DataFrame, differences: DataFrame) -> DataFrame:
+    """A version of the table with the listed copies removed and added."""
+    columns = ["user_id", *PROFILE_COLUMNS]
+    change = F.when(F.col("change") == "insert", F.col("copies")).otherwise(-F.col("copies"))
+    counted = old.select(*columns, F.lit(1).cast("bigint").alias("n")).unionAll(differences.select(*columns, change.alias("n"))).groupBy(columns).agg(F.sum("n").alias("n"))
+    return counted.where("n > 0").select(*columns, F.explode(F.sequence(F.lit(1).cast("bigint"), "n"))).select(columns)
+
+
 # Reference SQL (DuckDB).
 _OP = f"lower({sql_strip_space('op')})"
 _VALID = f"""valid AS (SELECT * REPLACE ({_OP} AS op) FROM subscriber_updates
@@ -155,3 +175,9 @@ SELECT CAST(count(*) AS BIGINT) AS total_rows, CAST(count(DISTINCT update_id) AS
   CAST((SELECT count(DISTINCT user_id) FROM valid WHERE op = 'upsert' AND user_id NOT IN (SELECT user_id FROM known)) AS BIGINT) AS new_subscribers,
   CAST((SELECT count(DISTINCT user_id) FROM valid WHERE op = 'delete' AND user_id NOT IN (SELECT user_id FROM known)) AS BIGINT) AS delete_unknown
 FROM subscriber_updates"""
+
+
+SUBSCRIBER_TABLE_DIFF_SQL = f"""WITH after AS ({UPSERT_SUBSCRIBERS_SQL}),
+n AS (SELECT user_id, {_PROFILE}, sum(n) AS n
+      FROM (SELECT user_id, {_PROFILE}, -1 AS n FROM subscribers UNION ALL SELECT user_id, {_PROFILE}, 1 FROM after) GROUP BY ALL)
+SELECT CASE WHEN n > 0 THEN 'insert' ELSE 'delete' END AS change, CAST(abs(n) AS BIGINT) AS copies, user_id, {_PROFILE} FROM n WHERE n <> 0"""

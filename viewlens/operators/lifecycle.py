@@ -12,6 +12,7 @@ from viewlens.functions.calendar import month_start, to_local, week_start
 from viewlens.functions.classify import present
 from viewlens.functions.rounding import pct, round_ratio
 from viewlens.operators.measures import Audience
+from viewlens.operators.prepare import CLEAN_CTE
 from viewlens.operators.scheduling import day_channel_index
 from viewlens.operators.viewers import viewer_activity, viewer_genre_mix
 
@@ -134,3 +135,55 @@ def quiet_day_campaign(audience: Audience, day: str = "Monday") -> DataFrame:
     return reachable(audience.profiles).join(people.where("on_day = 0"), "user_id").select(
         *CONTACTS, "total_sessions", F.col("best.channel").alias("promoted_channel"), F.col("best.day_index").alias("day_index")
     )
+
+
+def subscriber_survival(clean: DataFrame, signups: DataFrame, from_date: dt.date = FROM_DATE, as_of: dt.date = AS_OF, silent_days: int = 28) -> DataFrame:
+    """Per signup month, the share of new viewers who still watch after so many days.
+
+    Viewers who were last seen more than ``silent_days`` before ``as_of`` have
+    stopped.  All others still watch: how long they will is unknown, so they
+    count as at risk until then and never as stopped (Kaplan-Meier estimate,
+    with Greenwood's 95% interval).  One row for each month and number of days
+    after which somebody stopped.
+    """
+    cutoff = as_of - dt.timedelta(days=silent_days)
+    new = signup_dates(signups).where(F.col("signup_date").between(F.lit(from_date), F.lit(cutoff)))
+    days = clean.where(F.col("view_date") <= F.lit(as_of)).groupBy("user_id", "view_date").agg(F.lit(1)).select("user_id", "view_date")
+    last = days.join(new, "user_id").where("view_date >= signup_date").groupBy("user_id", "signup_date").agg(F.max("view_date").alias("last"))
+    gone = F.col("last") < F.lit(cutoff)
+    observed = F.datediff(F.when(gone, F.col("last")).otherwise(F.lit(cutoff)), "signup_date")
+    counts = last.groupBy(month_start("signup_date").alias("signup_month"), observed.alias("day")).agg(F.count(F.lit(1)).alias("members"), F.count_if(gone).alias("stopped"))
+    longer = Window.partitionBy("signup_month").orderBy(F.desc("day"))
+    so_far = Window.partitionBy("signup_month").orderBy("day")
+    left = F.col("at_risk") - F.col("stopped")
+    counts = counts.withColumn("at_risk", F.sum("members").over(longer)).where("stopped > 0").select(
+        "signup_month", "day", "at_risk", "stopped",
+        F.product(left / F.col("at_risk")).over(so_far).alias("survival"),
+        F.sum(F.when(left > 0, F.col("stopped") / (F.col("at_risk").cast("double") * left))).over(so_far).alias("variance"),
+    )
+    margin = F.coalesce(1.96 * F.col("survival") * F.sqrt("variance"), F.lit(0.0))
+    return counts.select(
+        "signup_month", "day", "at_risk", "stopped", "survival",
+        F.greatest(F.col("survival") - margin, F.lit(0.0)).alias("low"),
+        F.least(F.col("survival") + margin, F.lit(1.0)).alias("high"),
+    )
+
+
+SUBSCRIBER_SURVIVAL_SQL = f"""WITH {CLEAN_CTE},
+signed AS (SELECT user_id, CAST(min(signed_up_at) + INTERVAL 120 MINUTE AS DATE) AS signup_date
+           FROM subscriber_signups WHERE user_id IS NOT NULL GROUP BY user_id),
+members AS (SELECT s.user_id, signup_date, max(view_date) AS last
+            FROM signed s JOIN clean c ON c.user_id = s.user_id AND view_date BETWEEN signup_date AND DATE '2016-03-31'
+            WHERE signup_date BETWEEN DATE '2016-01-01' AND DATE '2016-03-03' GROUP BY ALL),
+spans AS (SELECT CAST(date_trunc('month', signup_date) AS DATE) AS signup_month, last < DATE '2016-03-03' AS gone,
+                 CAST(least(last, DATE '2016-03-03') - signup_date AS INTEGER) AS day FROM members),
+steps AS (SELECT signup_month, day, count(*) AS stopped,
+                 (SELECT count(*) FROM spans r WHERE r.signup_month = s.signup_month AND r.day >= s.day) AS at_risk
+          FROM spans s WHERE gone GROUP BY ALL),
+curve AS (SELECT *, product(1 - stopped / at_risk) OVER w AS survival,
+                 sum(CASE WHEN at_risk > stopped THEN stopped / (at_risk * (at_risk - stopped)) END) OVER w AS variance
+          FROM steps WINDOW w AS (PARTITION BY signup_month ORDER BY day))
+SELECT signup_month, day, CAST(at_risk AS BIGINT) AS at_risk, CAST(stopped AS BIGINT) AS stopped, survival,
+       greatest(survival - coalesce(1.96 * survival * sqrt(variance), 0), 0) AS low,
+       least(survival + coalesce(1.96 * survival * sqrt(variance), 0), 1) AS high
+FROM curve"""

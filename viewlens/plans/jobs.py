@@ -14,7 +14,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.operators import changes, curation, identity, quality
+from viewlens.operators import changes, curation, identity, quality, reach
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import CLEAN_COLUMNS, ENRICHED_COLUMNS, clean_sessions, enrich_sessions, rejected_sessions
 from viewlens.session import new_work_dir, path_exists
@@ -207,6 +207,24 @@ def upsert_subscribers_job(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def subscriber_table_diff_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write what the change feed does to the subscriber table, and check that it leads to the new version."""
+    work = new_work_dir(spark, "table-diff")
+    old, new = load_subscribers(spark, root), upsert_subscribers_job(spark, root)
+    changes.table_differences(old, new).write.mode("overwrite").parquet(f"{work}/changes")
+    written = spark.read.parquet(f"{work}/changes")
+    if not changes.table_differences(changes.apply_differences(old, written), new).isEmpty():
+        raise RuntimeError(f"{work}/changes does not turn the old version into the new one")
+    return written
+
+
+def rolling_channel_reach_job(spark: SparkSession, root: str) -> DataFrame:
+    """Store one summary for each day and channel, and answer every period from these alone."""
+    work = new_work_dir(spark, "channel-reach")
+    reach.daily_summaries(clean_sessions(load_sessions(spark, root))).write.mode("overwrite").parquet(f"{work}/daily_summaries")
+    return reach.rolling_reach(spark.read.parquet(f"{work}/daily_summaries"))
+
+
 def subscriber_history_job(spark: SparkSession, root: str) -> DataFrame:
     work = new_work_dir(spark, "subscriber-history")
     write_history(load_updates(spark, root), f"{work}/subscriber_history")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import behaviour, changes, clashes, content, demographics, lifecycle, models, quality, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, clashes, content, demographics, impact, lifecycle, models, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
@@ -361,3 +361,15 @@ def shared_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_clashes(spark: SparkSession, root: str) -> DataFrame:
     return clashes.channel_clashes(clean_sessions(quality.dedupe_sessions(load_sessions(spark, root))))
+
+
+def subscriber_survival(spark: SparkSession, root: str) -> DataFrame:
+    return lifecycle.subscriber_survival(clean(spark, root), tables.load_signups(spark, root))
+
+
+def event_effect(spark: SparkSession, root: str) -> DataFrame:
+    return impact.event_effect(clean(spark, root))
+
+
+def audience_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return impact.audience_shifts(clean(spark, root))
