@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from viewlens.session import new_work_dir
-from viewlens.streaming import activity, sessions
+from viewlens.streaming import activation, activity, sessions
 
 SCHEMA = "user_id long, channel string, started_at timestamp_ntz, duration_raw string, ingested_at timestamp_ntz, batch_file string"
 START = dt.datetime(2016, 1, 4)
@@ -73,3 +73,34 @@ def test_live_viewers_equal_a_count_of_every_minute(spark):
             minute += MINUTE
     assert {(r.minute, r.channel): r.viewers for r in got} == {key: len(users) for key, users in watching.items()}
     assert len(got) == len(watching) > 3000
+
+
+def test_signups_meet_their_first_session(spark):
+    rng, day = random.Random(2), dt.timedelta(days=1)
+    signups = [(rng.choice([None, *range(30)]), START + rng.randrange(60) * day / 2) for _ in range(80)]
+    signups += [(1, None), (70, START + 2 * day), *signups[:10]]
+    signups.sort(key=lambda r: (r[1] is None, r[1]))
+    watched = [(70, "a", START + 2 * day, "", START + 2 * day, "f"), (70, "a", START + 9 * day, "", START + 9 * day, "f")]
+    for _ in range(300):
+        start = START + rng.randrange(-4, 80) * day / 2 + rng.choice([-1, 0, 1]) * MINUTE
+        watched.append((rng.choice([None, *range(30)]), "a", start, "", start + rng.choice([-4, 0.1, 3, 3.1]) * day, "f"))
+    watched += watched[:20]
+    watched.sort(key=lambda r: r[4])
+    work = new_work_dir(spark, "activation")
+    end = [START + d * day for d in (90, 91)]
+    steps = [(signups[:40], watched[:20]), (signups[40:], watched[20:21]), ([], watched[21:]), *(([(-1, t)], [(-1, "a", t, "", t, "end")]) for t in end)]
+    for new, seen in steps:
+        spark.createDataFrame(new, "user_id long, signed_up_at timestamp_ntz").write.mode("append").parquet(f"{work}/signups")
+        spark.createDataFrame(seen, SCHEMA).write.mode("append").parquet(f"{work}/sessions")
+        activation.start_live_activation(
+            activation.signup_stream(spark, f"{work}/signups"), sessions.session_stream(spark, f"{work}/sessions"), f"{work}/out", f"{work}/checkpoint"
+        ).awaitTermination()
+    expected = {}
+    for user, signed in signups:
+        if user is not None and signed:
+            starts = [r[2] for r in watched if r[0] == user and signed <= r[2] < signed + 7 * day and r[4] <= r[2] + 3 * day]
+            first = min(starts, default=None)
+            expected[user, signed] = (first, first and (first - signed) / HOUR)
+    got = spark.read.parquet(f"{work}/out").where("user_id >= 0").collect()
+    assert {(r.user_id, r.signed_up_at): (r.first_started_at, r.hours_to_first) for r in got} == expected
+    assert len(got) == len(expected) and 20 < sum(first is not None for first, _ in expected.values()) < len(expected) - 10
