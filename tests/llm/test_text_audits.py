@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from viewlens.llm import ranked_search, simhash, source_divergence
+from viewlens.llm import decontamination, ranked_search, simhash, source_divergence
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -175,3 +175,42 @@ def test_empty_tables_give_empty_results(spark):
     filled = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
     results = [simhash.similar_documents(docs), source_divergence.divergences(docs), ranked_search.rank(docs, items), ranked_search.rank(filled, items.limit(0))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+def edit_distance_in(text, passage):
+    """Fewest edits between a passage and any stretch of a text."""
+    text = np.array([ord(c) for c in text])
+    costs, steps = np.zeros(len(text) + 1, np.int64), np.arange(len(text) + 1)
+    for i, c in enumerate(passage):
+        best = np.minimum(costs[1:] + 1, costs[:-1] + (text != c))
+        costs = np.minimum.accumulate(np.append(i + 1, best) - steps) + steps
+    return int(costs.min())
+
+
+@pytest.mark.parametrize("meetings", [2_000_000, 5])
+def test_benchmark_leaks_equal_edit_distance(spark, monkeypatch, meetings):
+    monkeypatch.setattr(decontamination, "MEETINGS", meetings)
+    rng = random.Random(8)
+    sentence = lambda chars: " ".join("".join(rng.choices("aeinrst", k=rng.randrange(2, 8))) for _ in range(chars // 4))[:chars].strip()
+    items = [(i, sentence(rng.choice([26, 35, 39, 45, 80, 200]))) for i in range(25)]
+    rows = []
+    for i in range(120):
+        passage = list(rng.choice(items)[1])
+        for _ in range(rng.randrange(0, len(passage) // 8)):
+            at = rng.randrange(len(passage))
+            passage[at : at + 1] = rng.choice([[], ["x"], [passage[at], "y"]]) if len(passage) > 1 else ["z"]
+        rows.append((i, f"{sentence(rng.choice([4, 80]))} {''.join(passage)} {sentence(60)}"))
+    parts = decontamination.prepare(items)
+    expected = set()
+    for doc, text in rows:
+        expected |= {(doc, item) for item, part, most in zip(parts.items, parts.texts, parts.edits, strict=True) if edit_distance_in(text, part) <= most}
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
+    assert 40 < len(expected) < 119
+
+
+def test_short_benchmark_items_are_found_with_a_slip(spark):
+    item = "Which river flows through Budapest?"
+    rows = [(1, f"Q: {item} A: the Danube"), (2, f"Q: {item.replace('flows', 'flws')} A"), (3, "Which river flows through Belgrade?"), (4, "A river")]
+    found = decontamination.find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(7, item)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.edits) for r in found.collect()) == [(1, 0), (2, 1)]

@@ -2,8 +2,11 @@
 
 If a passage of n characters occurs in a text with at most e edits, then the
 two share at least n + 1 - q(e + 1) of their q-grams, and these lie on e + 1
-neighbouring diagonals (the q-gram lemma).  Shared q-grams are counted in bands
-of diagonals; only regions that reach the bound are aligned, within the band.
+neighbouring diagonals (the q-gram lemma).  Of q-grams that do not overlap, each
+edit destroys at most one, so all but e are shared.  These few are looked up
+first, and counted in overlapping bands of diagonals.  Where enough of them meet,
+all q-grams are counted, and only regions that reach the bound are aligned,
+within the band.
 
 Short passages that overlap are looked for beside the long ones, so that a
 document which quotes only a stretch of an item is found too.
@@ -24,16 +27,18 @@ from viewlens.llm.words import hash_windows, mix, spans, text_chunks
 
 Q = 8
 MAX_EDITS = 0.08
-MIN_CHARS = 40
+MIN_CHARS = 24  # shorter items must occur unchanged; one edit can turn them into others
 PASSAGE_CHARS = 150
 EXCERPT_CHARS = 50
 EXCERPT_STEP = 25  # any EXCERPT_CHARS + EXCERPT_STEP characters of an item hold a whole excerpt
 BLOCK_CHARS = 4_000_000  # of benchmark text that one pass over the documents looks for
+MEETINGS = 2_000_000  # of equal q-grams that are held at once
+CELLS = 1_000_000  # of a table of places and q-grams
 _TABLE_BITS = 22
 
 
 class Passages(NamedTuple):
-    """Passages of a benchmark, and where each of their q-grams occurs."""
+    """Passages of a benchmark, and where their q-grams that do not overlap occur."""
 
     items: list[int]
     starts: list[int]
@@ -85,15 +90,15 @@ def prepare(items: list[tuple[int, str]], max_edits: float = MAX_EDITS) -> Passa
     lengths = np.array([len(t) for t in texts], np.int64)
     edits = (lengths * max_edits).astype(np.int64)
     codes = np.concatenate(texts) if texts else np.zeros(0, np.uint32)
-    counts = np.where(lengths < MIN_CHARS, 0, lengths - Q + 1)
-    place = spans(np.zeros(len(texts), np.int64), counts)
-    grams = _grams(codes)[spans(np.cumsum(lengths) - lengths, counts)]
+    counts = np.where(lengths < MIN_CHARS, 0, lengths // Q)
+    place = Q * spans(np.zeros(len(texts), np.int64), counts)
+    grams = _grams(codes)[np.repeat(np.cumsum(lengths) - lengths, counts) + place]
     order = np.argsort(grams, kind="stable")
     grams, first = np.unique(grams[order], return_index=True)
     table = np.zeros(1 << _TABLE_BITS, bool)
     table[grams >> np.uint64(64 - _TABLE_BITS)] = True
     passage = np.repeat(np.arange(len(texts)), counts)[order]
-    return Passages(ids, starts, texts, edits, np.maximum(lengths + 1 - Q * (edits + 1), 1), table, grams, np.append(first, len(order)), passage, place[order], short)
+    return Passages(ids, starts, texts, edits, lengths // Q - edits, table, grams, np.append(first, len(order)), passage, place[order], short)
 
 
 def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,23 +110,19 @@ def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray,
     same = known.grams[gram] == grams[at]
     at, gram = at[same], gram[same]
     counts = known.first[gram + 1] - known.first[gram]
-    entry = spans(known.first[gram], counts)
-    at, passage = at.repeat(counts), known.passage[entry]
-    # Two neighbouring strips of e + 1 diagonals hold any e + 1 neighbouring ones.
-    width = known.edits[passage] + 1
-    strip = (at - known.place[entry] + (1 << 20) * width) // width
-    strips, shared = np.unique(passage << 42 | strip, return_counts=True)
-    both = shared.copy()
-    both[:-1] += np.where(strips[1:] == strips[:-1] + 1, shared[1:], 0)
-    strips = strips[both >= known.needed[strips >> 42]]
-    passage, strip = strips >> 42, strips & ((1 << 42) - 1)
-    begin = (strip - (1 << 20)) * (known.edits[passage] + 1)
+    regions = [_regions(at[a:b], gram[a:b], counts[a:b], known) for a, b in _slices(at, counts)]
+    passage, begin = np.unique(np.concatenate([np.zeros((2, 0), np.int64), *regions], axis=1), axis=1)
 
     rows, found, edits = [], [], []
-    for number in np.unique(passage):
-        starts = begin[passage == number]
-        distances, middle = align(codes, starts, known.texts[number], int(known.edits[number]))
-        good = distances <= known.edits[number]
+    cuts = np.append(np.flatnonzero(np.diff(passage, prepend=-1)), len(passage))
+    for first, last in zip(cuts[:-1], cuts[1:], strict=True):
+        number, starts = int(passage[first]), begin[first:last]
+        text, most = known.texts[number], int(known.edits[number])
+        starts = starts[shared_grams(grams, starts, _grams(text)[: len(text) - Q + 1], 2 * most + 2) >= len(text) + 1 - Q * (most + 1)]
+        if not len(starts):
+            continue
+        distances, middle = align(codes, starts, text, most)
+        good = distances <= most
         rows.append(np.searchsorted(offsets, middle[good], "right") - 1)
         found.append(np.full(good.sum(), number))
         edits.append(distances[good])
@@ -134,6 +135,43 @@ def find_passages(texts: list[str | None], known: Passages) -> tuple[np.ndarray,
     return tuple(np.concatenate(x) if x else empty for x in (rows, found, edits))
 
 
+def _slices(at: np.ndarray, counts: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cut places in a text so that each part has about ``MEETINGS`` meetings; parts overlap by more than a passage."""
+    total, begin, overlap = np.cumsum(counts), 0, 2 * PASSAGE_CHARS
+    while begin < len(at):
+        end = max(np.searchsorted(total, total[begin] + MEETINGS), np.searchsorted(at, at[begin] + 2 * overlap))
+        yield begin, end
+        begin = np.searchsorted(at, at[end] - overlap) if end < len(at) else end
+
+
+def _regions(at: np.ndarray, gram: np.ndarray, counts: np.ndarray, known: Passages) -> np.ndarray:
+    """Passages and first diagonals of the bands where enough q-grams meet."""
+    entry = spans(known.first[gram], counts)
+    passage = known.passage[entry]
+    # Two neighbouring strips of e + 1 diagonals hold any e + 1 neighbouring ones.
+    width = known.edits[passage] + 1
+    strip = (at.repeat(counts) - known.place[entry] + (1 << 20) * width) // width
+    strips, shared = np.unique(passage << 42 | strip, return_counts=True)
+    # Where only the second of two strips has meetings, the band begins one strip earlier.
+    strips, place = np.unique([strips - 1, strips], return_inverse=True)
+    both = np.bincount(place.ravel(), np.tile(shared, 2)).astype(np.int64)
+    strips = strips[both >= known.needed[strips >> 42]]
+    passage = strips >> 42
+    return np.array([passage, ((strips & ((1 << 42) - 1)) - (1 << 20)) * (known.edits[passage] + 1)])
+
+
+def shared_grams(grams: np.ndarray, starts: np.ndarray, own: np.ndarray, width: int) -> np.ndarray:
+    """How many q-grams of a passage each band of ``width`` diagonals of the text holds."""
+    result = []
+    for part in np.array_split(starts, len(starts) * len(own) // CELLS + 1):
+        places = part[:, None] + np.arange(len(own))
+        equal = np.zeros(places.shape, bool)
+        for shift in range(width):
+            equal |= grams[np.clip(places + shift, 0, len(grams) - 1)] == own
+        result.append(equal.sum(axis=1))
+    return np.concatenate(result)
+
+
 def find_short(codes: np.ndarray, offsets: np.ndarray, known: Passages) -> list[tuple[int, int]]:
     """Rows and passages of the short items that occur unchanged and do not begin or end inside a word."""
     found = set()
