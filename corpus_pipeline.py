@@ -3,6 +3,10 @@
 Rejects documents unlike good ones, keeps one of each group of
 near-duplicates, drops documents that hold benchmark items, blanks out secrets
 and encodes what is left.
+
+Every stage takes documents with nulls, repeated rows and no rows at all.  A null
+text counts as empty.  Rows that share a doc_id are one document, of which one row
+stays; rows without a doc_id are documents of their own.
 """
 
 from __future__ import annotations
@@ -22,9 +26,14 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The first document of each group of near-duplicates, and all that have none."""
-    copies = lsh_forest.near_duplicate_groups(docs).where("not kept").select(F.col("doc_id").alias("__copy"))
-    return docs.join(copies, F.col("doc_id") == F.col("__copy"), "left_anti")
+    """The first document of each group of near-duplicates, and all that have none, each once."""
+    groups = saved(lsh_forest.near_duplicate_groups(docs).where("doc_id is not null"), "groups")
+    copies = groups.where("not kept").select(F.col("doc_id").alias("__id"))
+    repeated = groups.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("rows")).where("rows > 1").select("__id")
+    same = F.col("doc_id") == F.col("__id")
+    # Only texts of repeated rows, if there are any, are moved to find each other.
+    once = docs.join(repeated, same, "left_semi").join(copies, same, "left_anti").dropDuplicates(["doc_id"])
+    return docs.join(copies.unionAll(repeated), same, "left_anti").unionByName(once)
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
