@@ -28,12 +28,12 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each group of near-duplicates, and all that have none, each once."""
     groups = saved(lsh_forest.near_duplicate_groups(docs).where("doc_id is not null"), "groups")
-    copies = groups.where("not kept").select(F.col("doc_id").alias("__id"))
-    repeated = groups.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("rows")).where("rows > 1").select("__id")
     same = F.col("doc_id") == F.col("__id")
-    # Only texts of repeated rows, if there are any, are moved to find each other.
-    once = docs.join(repeated, same, "left_semi").join(copies, same, "left_anti").dropDuplicates(["doc_id"])
-    return docs.join(copies.unionAll(repeated), same, "left_anti").unionByName(once)
+    kept = docs.join(groups.where("not kept").select(F.col("doc_id").alias("__id")), same, "left_anti")
+    repeated = groups.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("rows")).where("rows > 1").select("__id")
+    if repeated.isEmpty():  # as in most corpora; then no text has to move for this
+        return kept
+    return kept.join(repeated, same, "left_anti").unionByName(kept.join(repeated, same, "left_semi").dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
