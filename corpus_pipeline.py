@@ -29,7 +29,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
     """The first document of each group of near-duplicates, and all that have none, each once."""
     groups = saved(lsh_forest.near_duplicate_groups(docs).where("doc_id is not null"), "groups")
     same = F.col("doc_id") == F.col("__id")
-    kept = docs.join(groups.where("not kept").select(F.col("doc_id").alias("__id")), same, "left_anti")
+    # The copies grow with the documents, so they are never broadcast.
+    kept = docs.join(groups.where("not kept").select(F.col("doc_id").alias("__id")).hint("merge"), same, "left_anti")
     repeated = groups.groupBy(F.col("doc_id").alias("__id")).agg(F.count("*").alias("rows")).where("rows > 1").select("__id")
     if repeated.isEmpty():  # as in most corpora; then no text has to move for this
         return kept
