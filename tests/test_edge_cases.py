@@ -9,7 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from viewlens.operators import behaviour, content, models, trends, viewers
+from viewlens.operators import behaviour, content, demographics, models, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.plans import jobs
@@ -106,3 +106,18 @@ def test_visits_of_one_busy_account(spark):
     assert got == [(10, 300, 3, 301.0), (20, 300, 3, 301.0)]
     (day,) = behaviour.peak_concurrency(clean).where("view_date = '2016-01-05'").collect()
     assert (day.peak_sessions, day.peak_at) == (2, dt.datetime(2016, 1, 5, 10, 1))
+
+
+def test_lengths_beyond_64_bits_are_summed_in_full(spark):
+    start, broken = dt.datetime(2016, 1, 5, 10), "9" * 18 + ":0:0"
+    sessions = sessions_of(spark, [(1, "A", start, broken), (1, "A", start, broken), (1, "A", start, "1:00:00")])
+    profiles = spark.createDataFrame([], SUBSCRIBERS_SCHEMA)
+    work = new_work_dir(spark, "lengths")
+    jobs.write_clean_sessions(sessions, f"{work}/clean", f"{work}/rejected")
+    clean = jobs.read_clean(spark, f"{work}/clean")
+    jobs.write_enriched(clean, profiles, f"{work}/enriched")
+    total = float(2 * int("9" * 18) + 1)
+    for audience in (Audience(clean, profiles), Audience(clean, profiles, jobs.read_enriched(spark, f"{work}/enriched"))):
+        assert {r.total_hours for r in demographics.audience_cube(audience).collect()} == {total}
+        assert content.channel_performance(audience).first().total_hours == total
+    assert viewers.viewer_activity(clean).first().total_hours == total
