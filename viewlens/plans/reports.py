@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from viewlens.operators import behaviour, changes, clashes, content, demographics, impact, lifecycle, models, quality, scheduling, trends, viewers
+from viewlens.operators import behaviour, changes, clashes, content, demographics, impact, journeys, lifecycle, models, quality, scheduling, trends, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.sources import load_catalog, load_sessions, load_subscribers, load_updates, tables
@@ -373,3 +373,7 @@ def event_effect(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_shifts(spark: SparkSession, root: str) -> DataFrame:
     return impact.audience_shifts(clean(spark, root))
+
+
+def channel_sequences(spark: SparkSession, root: str) -> DataFrame:
+    return journeys.channel_sequences(clean(spark, root))
