@@ -8,8 +8,8 @@ neighbours share far more than that; where they are sparse, the short prefix
 still joins them.
 
 Candidates only say which documents to compare.  Connected candidates are put
-into blocks, and within these every two documents are compared by their whole
-shingle sets.
+into blocks and compared by their whole shingle sets, until no two documents of
+a group can be similar without being connected.
 
 Joins with tables that grow with the documents ask for a merge join, so that
 none of these tables is ever broadcast.
@@ -36,6 +36,7 @@ TAIL = 24  # further values by which a tree is sorted, five bits of each
 MIN_EQUAL = 16  # of these, how many candidates share at least
 PACK = 128  # documents of small groups that are compared together
 BLOCK = 512  # documents of a large group in one block
+ANCHORS = 64  # documents of a large group that are compared with all its blocks, about
 
 
 def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -128,25 +129,49 @@ def candidates(signatures: DataFrame) -> DataFrame:
 
 
 def exact_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
-    """Compare all documents of each group (node, component) and link those whose similarity is at least ``percent``.
+    """Compare the documents of each group (node, component) and link those whose similarity is at least ``percent``.
 
     Returns (u, v) with enough links to connect what is similar.  Small groups
-    share a task.  Of a large one, any two blocks meet in some task, so no task
-    holds more than two blocks.
+    share a task.  A large one is dealt out in blocks, and a few of its
+    documents, its anchors, are compared with every block.  That connects
+    most near copies.  What is still apart from the largest cluster is then
+    compared with all the rest, so that work grows with the square of only
+    these documents.  No task holds more than two blocks, or a block and the anchors.
     """
     groups = saved(groups, "groups")
     sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
     packs = (sizes.where(F.col("size") <= PACK).agg(F.sum("size")).first()[0] or 0) // PACK + 1
-    n_blocks = F.ceil(F.col("size") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("node"), n_blocks).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), n_blocks - 1), lambda other: F.struct(F.least(own, other).alias("a"), F.greatest(own, other).alias("b")))
-    alone = F.array(F.struct(F.lit(-1).alias("a"), F.lit(-1).alias("b")))
-    small = F.col("size") <= PACK
-    placed = groups.join(sizes, "component").select(
-        F.col("node").alias("doc_id"),
-        F.when(small, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component")).alias("pack"),
-        F.when(small, alone).otherwise(cells).alias("cells"),
-    )
+    placed = groups.join(sizes, "component").withColumnRenamed("node", "doc_id")
+    texts = saved(docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id"), "grouped-texts")
+    small, n_blocks = F.col("size") <= PACK, F.ceil(F.col("size") / BLOCK).cast("int")
+    block = F.pmod(F.xxhash64("doc_id"), n_blocks).cast("int")
+    anchor = F.pmod(F.xxhash64("doc_id", F.lit("anchor")), F.ceil(F.col("size") / ANCHORS)) == 0
+    pack = F.when(small, F.pmod(F.xxhash64("component"), F.lit(packs))).otherwise(F.col("component"))
+    blocks = F.when(small, F.array(F.lit(-1))).when(anchor, F.sequence(F.lit(0), n_blocks - 1)).otherwise(F.array(block))
+    near = saved(compared(texts.select("doc_id", "text", pack.alias("pack"), F.explode(blocks).alias("a"), F.lit(0).alias("b")), words, percent), "near")
+
+    large = texts.where(F.col("size") > BLOCK)
+    members = placed.where(F.col("size") > BLOCK)
+    clusters = connected_components(near.join(members.select(F.col("doc_id").alias("u")).hint("merge"), "u", "left_semi"))
+    clusters = clusters.select(F.col("node").alias("doc_id"), F.col("component").alias("cluster"))
+    members = saved(members.join(clusters.hint("merge"), "doc_id", "left").withColumn("cluster", F.coalesce("cluster", "doc_id")), "clusters")
+    counts = members.groupBy("component", "cluster").agg(F.count("*").alias("n"))
+    largest = counts.groupBy("component").agg(F.max(F.struct("n", "cluster")).alias("largest"), F.sum("n").alias("all"))
+    largest = largest.select("component", "largest.cluster", F.ceil((F.col("all") - F.col("largest.n")) / BLOCK).cast("int").alias("n_apart")).where("n_apart > 0")
+    # Blocks of documents that are apart come first, those of the largest cluster after them.
+    apart_block = F.pmod(F.xxhash64("doc_id"), F.col("n_apart")).cast("int")
+    apart = F.sequence(F.lit(0), F.col("n_apart") - 1)
+    cell = lambda a, b: F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+    with_others = F.transform(F.filter(F.sequence(F.lit(0), F.col("n_apart") + n_blocks - 1), lambda i: i != apart_block), lambda i: cell(apart_block, i))
+    with_apart = F.transform(apart, lambda i: cell(i, F.col("n_apart") + block))
+    rest = members.join(largest.withColumnRenamed("cluster", "main"), "component")
+    rest = rest.select("doc_id", F.when(F.col("cluster") == F.col("main"), with_apart).otherwise(with_others).alias("cells"))
+    cells = large.select("doc_id", "text", F.col("component").alias("pack")).join(rest.hint("merge"), "doc_id").select("doc_id", "text", "pack", F.inline("cells"))
+    return near.unionAll(compared(cells, words, percent))
+
+
+def compared(texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links (u, v) between similar texts among those that share a cell (pack, a, b)."""
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
@@ -157,8 +182,7 @@ def exact_links(docs: DataFrame, groups: DataFrame, words: int, percent: int) ->
             pass
         return pa.table([ids[first != ids], first[first != ids]], ["u", "v"])
 
-    texts = docs.select("doc_id", "text").join(placed.hint("merge"), "doc_id").select("doc_id", "text", "pack", F.explode("cells").alias("cell"))
-    return texts.select("doc_id", "text", "pack", "cell.a", "cell.b").groupBy("pack", "a", "b").applyInArrow(compare, "u long, v long")
+    return texts.groupBy("pack", "a", "b").applyInArrow(compare, "u long, v long")
 
 
 def similar(hashes: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
