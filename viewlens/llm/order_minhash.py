@@ -5,6 +5,9 @@ k-mers, in which repeated k-mers count apart by their occurrence number.  The
 smallest few are taken, put back into text order and hashed as a tuple.  Two
 texts agree in an entry only if they share those k-mers in the same order, so
 moved passages lower the likeness as well as changed ones.
+
+Long runs without spaces, as in Chinese or Thai text, have no words to tell
+apart.  They are read as overlapping pieces of a few characters instead.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from viewlens.llm.words import find_words, hash_windows, hash_words, mix, spans, text_chunks
+from viewlens.llm.words import Words, find_words, hash_windows, hash_words, mix, spans, text_chunks
 
 ENTRIES = 64
 WORDS = 2
 TUPLE = 2
+LONG = 32  # bytes above which a run without spaces is read in pieces
+PIECE = 4  # characters of a piece
 _DIGITS = 4  # hexadecimal digits of an entry
 _PLACE = np.uint64((1 << 28) - 1)  # low bits that hold a k-mer's place in its batch
 
@@ -53,9 +58,26 @@ def likeness(a: str, b: str, entries: int = ENTRIES) -> Column:
     return F.aggregate(F.array(same), F.lit(0), lambda total, x: total + x) / F.lit(float(entries))
 
 
+def with_pieces(words: Words) -> Words:
+    """Replace each word of more than ``LONG`` bytes by its overlapping pieces, one for each character that begins one."""
+    long = words.ends - words.starts > LONG
+    if not long.any():
+        return words
+    # Whatever follows a word begins a character too, so the last piece ends with the word.
+    chars = np.append(np.flatnonzero((words.data & 0xC0) != 0x80), len(words.data))
+    begins, ends = np.searchsorted(chars, words.starts[long]), np.searchsorted(chars, words.ends[long])
+    counts = np.ones(len(long), np.int64)
+    counts[long] = ends - begins - PIECE + 1
+    pieces = spans(begins, counts[long])
+    starts, stops = words.starts.repeat(counts), words.ends.repeat(counts)
+    inside = long.repeat(counts)
+    starts[inside], stops[inside] = chars[pieces], chars[pieces + PIECE]
+    return Words(words.data, starts, stops, np.append(0, np.cumsum(counts))[words.first])
+
+
 def fingerprints(texts: pa.Array, entries: int, size: int, tuple_size: int) -> list[str]:
     """The fingerprints of a batch of texts."""
-    words = find_words(texts)
+    words = with_pieces(find_words(texts))
     counts = np.diff(words.first)
     grams = hash_windows(np.append(hash_words(words), np.zeros(size - 1, np.uint64)), size)
     # The last k-mers of a text would reach into the next one; short texts keep one, hashed from their own words.
