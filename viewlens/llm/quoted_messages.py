@@ -70,44 +70,52 @@ def passages(messages: DataFrame) -> DataFrame:
 def find_authors(parts: DataFrame) -> DataFrame:
     """Add to each quoted passage its ``author`` (sent, message_id): the latest earlier message that wrote its key unquoted.
 
-    Rows are cut into ranges of key and time, so that a passage found in very
+    ``possible`` counts all earlier messages that did.  Rows are cut into ranges of key and time, so that a passage found in very
     many messages is spread over many tasks; what one range hands to the next
     is a single row.
     """
     author = F.when(F.col("level") == 0, F.struct("sent", "message_id"))
     parts = parts.repartitionByRange("key", "sent", "message_id").withColumn("range", F.spark_partition_id())
     parts = saved(parts, "passages").withColumn("author", author)
-    ends = parts.groupBy("range").agg(F.min("key").alias("first"), F.max(F.struct("key", "author")).alias("last"))
-    edges = ends.select("range", "last.key", "last.author").unionByName(ends.select("range", F.col("first").alias("key")), allowMissingColumns=True)
+    ends = saved(parts.groupBy("range").agg(F.min("key").alias("first"), F.max("key").alias("key")), "ranges")
+    last = parts.join(F.broadcast(ends.select("range", "key")), ["range", "key"])  # a row for each range
+    last = last.groupBy("range", "key").agg(F.max("author").alias("author"), F.count("author").alias("authors"))
+    edges = last.unionByName(ends.select("range", F.col("first").alias("key")), allowMissingColumns=True)
     before = Window.partitionBy("key").orderBy("range").rangeBetween(Window.unboundedPreceding, -1)
-    carried = edges.select("range", "key", F.max("author").over(before).alias("carried")).where("carried is not null").distinct()
+    carried = edges.select("range", "key", F.max("author").over(before).alias("carried"), F.sum("authors").over(before).alias("more"))
+    carried = carried.where("carried is not null").distinct()
     # A message's quotations come before what it writes itself.
     within = Window.partitionBy("range", "key").orderBy("sent", "message_id", F.desc("level")).rowsBetween(Window.unboundedPreceding, 0)
-    found = parts.withColumn("author", F.last("author", ignorenulls=True).over(within)).where("level > 0")
+    found = parts.withColumns({"author": F.last("author", ignorenulls=True).over(within), "possible": F.count("author").over(within)}).where("level > 0")
     found = found.join(F.broadcast(carried), ["range", "key"], "left")
-    return found.withColumn("author", F.coalesce("author", "carried")).where("author is not null").drop("range", "carried")
+    found = found.withColumns({"author": F.coalesce("author", "carried"), "possible": F.col("possible") + F.coalesce("more", F.lit(0))})
+    return found.where("author is not null").drop("range", "carried", "more")
 
 
 def find_parents(messages: DataFrame) -> DataFrame:
-    """The message that each one answers, as rows (message_id, parent_id), for those that quote an earlier message.
+    """The message that each one answers, as rows (message_id, parent_id, possible_parents), for those that quote an earlier message.
 
     It is the one quoted with the most characters at the outermost level of
     quoting that leads to any message; of equal ones, the latest.  Each passage
     counts for the author with whom it shares the most levels quoted below.
+    ``possible_parents`` counts the earlier messages that wrote the rarest of
+    the passages quoted from the parent; above 1, the text leaves open which of
+    them is answered, and the latest is taken.
     """
-    quotes = find_authors(passages(messages)).groupBy("message_id", "level", "passage", "chars").agg(F.max_by("author", "below").alias("author"))
-    counts = quotes.groupBy("message_id", "level", "author").agg(F.sum("chars").alias("chars"))
-    best = counts.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "chars", "author")).alias("best"))
-    return best.select("message_id", F.col("best.author.message_id").alias("parent_id"))
+    quotes = find_authors(passages(messages)).groupBy("message_id", "level", "passage", "chars").agg(F.max_by(F.struct("author", "possible"), "below").alias("found"))
+    counts = quotes.groupBy("message_id", "level", "found.author").agg(F.sum("chars").alias("chars"), F.min("found.possible").alias("possible"))
+    best = counts.groupBy("message_id").agg(F.max(F.struct(-F.col("level"), "chars", "author", "possible")).alias("best"))
+    return best.select("message_id", F.col("best.author.message_id").alias("parent_id"), F.col("best.possible").alias("possible_parents"))
 
 
 def build_conversations(messages: DataFrame) -> DataFrame:
     """Conversations of messages (message_id, sent, text), in reply order.
 
-    Returns (conversation_id, message_id, parent_id, depth, sent, text), sorted
+    Returns (conversation_id, message_id, parent_id, depth, sent, text, possible_parents), sorted
     so that a conversation's messages follow one another and replies come after
     what they answer.  The id of a conversation is that of its first message;
-    ``text`` has no quotations.  A message that quotes no earlier one starts a
+    ``text`` has no quotations, and ``possible_parents`` above 1 marks a parent
+    that was chosen among messages with the same text.  A message that quotes no earlier one starts a
     conversation.  Rows without a message_id are left out; of several rows with
     one id, the smallest by (sent, text) stays.
     """
@@ -117,7 +125,7 @@ def build_conversations(messages: DataFrame) -> DataFrame:
     tree = messages.select("message_id", "sent", F.col("own").alias("text")).join(parents, "message_id", "left")
     tree = tree.join(find_roots(parents), "message_id", "left")
     tree = tree.withColumns({"conversation_id": F.coalesce("root_id", "message_id"), "depth": F.coalesce("depth", F.lit(0))})
-    columns = ["conversation_id", "message_id", "parent_id", "depth", "sent", "text"]
+    columns = ["conversation_id", "message_id", "parent_id", "depth", "sent", "text", "possible_parents"]
     return tree.select(columns).orderBy("conversation_id", "sent", "message_id")
 
 
@@ -128,7 +136,7 @@ def find_roots(parents: DataFrame) -> DataFrame:
     start of their conversation.
     """
     answers = parents.select(F.col("message_id").alias("parent_id"), F.lit(False).alias("done"))
-    links = parents.join(answers, "parent_id", "left").select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.coalesce("done", F.lit(True)).alias("done"))
+    links = parents.select("message_id", "parent_id").join(answers, "parent_id", "left").select("message_id", F.col("parent_id").alias("root_id"), F.lit(1).alias("depth"), F.coalesce("done", F.lit(True)).alias("done"))
     links = saved(links, "links")
     while not links.where("not done").isEmpty():
         above = links.select(F.col("message_id").alias("root_id"), F.col("root_id").alias("next_id"), F.col("depth").alias("more"), F.col("done").alias("ends"))
