@@ -47,3 +47,23 @@ def test_sequences_equal_a_search_through_all_sessions(spark, min_pct):
 
 def test_no_sessions_give_no_sequences(spark):
     assert journeys.channel_sequences(spark.createDataFrame([], COLUMNS)).collect() == []
+
+
+def test_busy_accounts_follow_the_same_sequences(spark, monkeypatch):
+    monkeypatch.setattr(journeys, "LONGEST_HISTORY", 5)
+    test_sequences_equal_a_search_through_all_sessions(spark, 12)
+
+
+def test_no_stored_table_outgrows_the_sessions(spark, monkeypatch):
+    start, stored, saved = dt.datetime(2016, 1, 4, 20), [], journeys.saved
+
+    def counted(df, purpose):
+        table = saved(df, purpose)
+        stored.append(table.count())
+        return table
+
+    monkeypatch.setattr(journeys, "saved", counted)
+    rng = random.Random(4)
+    rows = [(user, channel, start + dt.timedelta(hours=i)) for user in range(60) for i, channel in enumerate(rng.sample("aabbccddeeff", 12))]
+    assert journeys.channel_sequences(spark.createDataFrame(rows, COLUMNS), 75).count() > 0
+    assert max(stored) <= len(rows)
