@@ -104,3 +104,23 @@ def test_signups_meet_their_first_session(spark):
     got = spark.read.parquet(f"{work}/out").where("user_id >= 0").collect()
     assert {(r.user_id, r.signed_up_at): (r.first_started_at, r.hours_to_first) for r in got} == expected
     assert len(got) == len(expected) and 20 < sum(first is not None for first, _ in expected.values()) < len(expected) - 10
+
+
+def test_late_signups_are_kept_and_settled_ones_forgotten(spark):
+    day, work = dt.timedelta(days=1), new_work_dir(spark, "activation")
+    steps = [
+        ([(1, 0)], [(1, 0.5), (2, 20)]),
+        ([(3, 20)], [(2, 24)]),
+        ([(4, 18)], [(4, 19)]),  # signed up two days before the latest signup that has landed
+        ([(5, 90)], [(5, 90)]),
+        ([(5, 91)], [(5, 91)]),
+    ]
+    for signed, seen in steps:
+        spark.createDataFrame([(u, START + d * day) for u, d in signed], "user_id long, signed_up_at timestamp_ntz").write.mode("append").parquet(f"{work}/signups")
+        spark.createDataFrame([(u, "a", START + d * day, "", START + d * day, "f") for u, d in seen], SCHEMA).write.mode("append").parquet(f"{work}/sessions")
+        activation.start_live_activation(
+            activation.signup_stream(spark, f"{work}/signups"), sessions.session_stream(spark, f"{work}/sessions"), f"{work}/out", f"{work}/checkpoint"
+        ).awaitTermination()
+    got = {r.user_id: r.hours_to_first for r in spark.read.parquet(f"{work}/out").collect()}
+    assert got == {1: 12, 3: None, 4: 24}
+    assert {r.user_id for r in spark.read.parquet(f"{work}/checkpoint/waiting-0").collect()} == {None, 5}
