@@ -35,3 +35,5 @@ def test_only_stored_columns_move_when_tables_are_laid_out_by_date(spark, monkey
     for table in ("clean_sessions", "enriched_sessions"):
         moved = written[f"staging/{table}"].split("RebalancePartitions")[1].splitlines()[1]
         assert "month_name" not in moved and "time_band" not in moved
+    jobs.export_dashboard_tables(spark, audience, f"{out}/tables")
+    assert "RebalancePartitions" not in written["tables/enriched_sessions"]
