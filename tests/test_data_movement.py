@@ -37,3 +37,11 @@ def test_only_stored_columns_move_when_tables_are_laid_out_by_date(spark, monkey
         assert "month_name" not in moved and "time_band" not in moved
     jobs.export_dashboard_tables(spark, audience, f"{out}/tables")
     assert "RebalancePartitions" not in written["tables/enriched_sessions"]
+
+
+def test_activity_reads_each_session_once(spark):
+    rows, sessions = some_sessions(spark)
+    report = viewers.viewer_activity(clean_sessions(sessions))
+    assert "Expand" not in optimized(report)
+    expected = {u: (len({r[1] for r in rows if r[0] == u} - {None}), len({r[2] for r in rows if r[0] == u})) for u in {r[0] for r in rows} - {None}}
+    assert {r.user_id: (r.channels_watched, r.active_days) for r in report.collect()} == expected
