@@ -45,3 +45,21 @@ def test_activity_reads_each_session_once(spark):
     assert "Expand" not in optimized(report)
     expected = {u: (len({r[1] for r in rows if r[0] == u} - {None}), len({r[2] for r in rows if r[0] == u})) for u in {r[0] for r in rows} - {None}}
     assert {r.user_id: (r.channels_watched, r.active_days) for r in report.collect()} == expected
+
+
+def test_streaks_need_no_sorted_table_of_days(spark):
+    rows, sessions = some_sessions(spark)
+    report = viewers.viewing_streaks(clean_sessions(sessions))
+    assert "Window" not in optimized(report)
+    expected = {}
+    for user in {r[0] for r in rows} - {None}:
+        days = sorted({r[2].date() for r in rows if r[0] == user})
+        runs = []
+        for day in days:
+            if runs and day - runs[-1][-1] == DAY:
+                runs[-1].append(day)
+            else:
+                runs.append([day])
+        longest = max(runs, key=len)
+        expected[user] = (len(days), len(runs), len(longest), longest[0])
+    assert {r.user_id: tuple(r)[1:] for r in report.collect()} == expected
