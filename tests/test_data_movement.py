@@ -63,3 +63,12 @@ def test_streaks_need_no_sorted_table_of_days(spark):
         longest = max(runs, key=len)
         expected[user] = (len(days), len(runs), len(longest), longest[0])
     assert {r.user_id: tuple(r)[1:] for r in report.collect()} == expected
+
+
+def test_viewers_of_an_age_group_are_counted_without_a_second_grouping(spark):
+    sessions = spark.createDataFrame([(u, "a", START, "0:10:00", START, "f") for u in (1, 1, 2, 3, None)], SESSION)
+    profile = lambda user, age: (user, None, None, None, None, None, age, None, None)
+    profiles = spark.createDataFrame([profile(1, 20), profile(1, 21), profile(1, 40), profile(2, None), profile(None, 20)], PROFILE)
+    report = content.channel_by_age(Audience(clean_sessions(sessions), profiles))
+    assert "distinct" not in optimized(report)
+    assert {r.age_group: (r.sessions, r.unique_viewers) for r in report.collect()} == {"18-25": (4, 1), "36-45": (2, 1), "60+": (3, 2)}

@@ -11,8 +11,9 @@ distinct users) for any grouping, in one of two ways:
   user and session-side group (partial aggregation happens before any
   shuffle, and a hot user such as a shared demo account shrinks to a handful
   of rows), then joining that reduced table to the profiles and aggregating
-  again.  When no profile column is needed, only the ids stored more than once
-  are joined, as weights, so the join side stays tiny.
+  again.  Profiles are reduced in the same way, to one row per user and
+  profile-side group with its number of rows as weight.  When no profile column
+  is needed, only the ids stored more than once are joined.
 
 Both ways give identical results; the second never joins raw sessions.
 """
@@ -26,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from viewlens.functions.calendar import WEEKDAYS, month_start, week_start
-from viewlens.functions.classify import age_group, day_type, genre, time_band
+from viewlens.functions.classify import AGE_DEFAULT, age_group, day_type, genre, time_band
 from viewlens.functions.durations import total_millis
 from viewlens.functions.rounding import mean_minutes, ms_to_hours, ms_to_minutes, pct, sql_pct, sql_round_ratio
 from viewlens.operators.prepare import enrich_sessions, profile_keys
@@ -93,7 +94,6 @@ def rollup(
     profile_derived = dict(profile_derived or {})
     session_derived = dict(session_derived or {})
     profile_side = set(PROFILE_DERIVED) | PROFILE_COLUMNS | set(profile_derived)
-    uses_profile = profile_filter is not None or any(d in profile_side for d in by)
 
     if audience.enriched is not None:
         rows = audience.enriched
@@ -130,7 +130,7 @@ def rollup(
         part_aggs += [F.count_if(F.col("day_of_week") == d).alias(f"wd_{d.lower()}") for d in WEEKDAYS]
     parts = clean.groupBy("user_id", *session_by).agg(*part_aggs)
 
-    if uses_profile:
+    if profile_filter is not None or any(d in profile_derived for d in by):
         rows = parts.join(profile_keys(audience.profiles), "user_id", "left")
         rows = rows.withColumns({d: make() for d, make in PROFILE_DERIVED.items()})
         rows = rows.withColumns(profile_derived)
@@ -146,14 +146,15 @@ def rollup(
             aggs += [F.sum(f"wd_{d.lower()}").alias(d.lower()) for d in WEEKDAYS]
         return rows.groupBy(*by).agg(*aggs)
 
-    # Only ids stored more than once change the row count; join those as weights.
-    copies = (
-        audience.profiles.where(F.col("user_id").isNotNull())
-        .groupBy("user_id")
-        .agg(F.count(F.lit(1)).alias("copies"))
-        .where(F.col("copies") > 1)
-    )
+    # Each user meets each group once, with the number of its profile rows as weight.
+    profile_by = [d for d in by if d in profile_side]
+    known = audience.profiles.where(F.col("user_id").isNotNull()).withColumns({d: PROFILE_DERIVED[d]() for d in profile_by if d in PROFILE_DERIVED})
+    copies = known.groupBy("user_id", *profile_by).agg(F.count(F.lit(1)).alias("copies"))
+    if not profile_by:
+        copies = copies.where(F.col("copies") > 1)  # other ids don't change the row count
     rows = parts.join(copies, "user_id", "left").withColumn("w", F.coalesce("copies", F.lit(1)))
+    if "age_group" in profile_by:
+        rows = rows.fillna(AGE_DEFAULT, ["age_group"])  # users without a profile
     w = F.col("w")
     aggs = [
         F.sum(F.col("n") * w).alias("sessions"),
