@@ -72,3 +72,11 @@ def test_viewers_of_an_age_group_are_counted_without_a_second_grouping(spark):
     report = content.channel_by_age(Audience(clean_sessions(sessions), profiles))
     assert "distinct" not in optimized(report)
     assert {r.age_group: (r.sessions, r.unique_viewers) for r in report.collect()} == {"18-25": (4, 1), "36-45": (2, 1), "60+": (3, 2)}
+
+
+def test_engagement_reads_each_session_once(spark):
+    profile = (1, "n", "s", "e", "g", "r", 30, "p", "h")
+    sessions = spark.createDataFrame([(1, c, START + d * DAY, "0:10:00", START, "f") for c, d in (("a", 0), ("a", 1), ("b", 1), (None, 2))], SESSION)
+    report = viewers.user_engagement(clean_sessions(sessions), spark.createDataFrame([profile], PROFILE))
+    assert "Expand" not in optimized(report)
+    assert [(r.total_sessions, r.channels_watched, r.active_days) for r in report.collect()] == [(4, 2, 3)]
