@@ -1,6 +1,7 @@
 """Jobs that write tables: the written results and their reruns."""
 
 import os
+import threading
 
 from tests.compare import assert_same
 from viewlens.operators import changes, prepare, quality
@@ -48,3 +49,14 @@ def test_export_has_no_contact_columns_and_reads_back(spark, data_dir):
 
     assert counts["daily_trend"] == reports.daily_trend(spark, root).count()
     assert counts["enriched_sessions"] == reports.audience(spark, root).enriched_rows().count()
+
+
+def test_tables_are_made_side_by_side(spark, tmp_path):
+    both = threading.Barrier(2, timeout=60)  # breaks if one table waits for the other to be written
+
+    def make():
+        both.wait()
+        return spark.range(3)
+
+    jobs.write_tables({"a": make, "b": make}, str(tmp_path))
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in "ab"] == [3, 3]
