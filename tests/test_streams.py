@@ -124,3 +124,18 @@ def test_late_signups_are_kept_and_settled_ones_forgotten(spark):
     got = {r.user_id: r.hours_to_first for r in spark.read.parquet(f"{work}/out").collect()}
     assert got == {1: 12, 3: None, 4: 24}
     assert {r.user_id for r in spark.read.parquet(f"{work}/checkpoint/waiting-0").collect()} == {None, 5}
+
+
+def open_hours(spark, start):
+    """Hours that a job keeps after two made-up sessions ten days apart."""
+    work = new_work_dir(spark, "landing")
+    rows = [(1, "a", START + d * 24 * HOUR, "0:10:00", START + d * 24 * HOUR, "f") for d in (0, 10)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{work}/in")
+    query = start(sessions.session_stream(spark, f"{work}/in"), f"{work}/out", f"{work}/checkpoint")
+    query.awaitTermination()
+    assert not query.lastProgress["stateOperators"]  # no task keeps the hours of a load in memory
+    return {r.hour for r in spark.read.parquet(f"{work}/checkpoint/open-hours-0").collect() if r.hour}
+
+
+def test_live_viewers_keep_only_open_hours(spark):
+    assert open_hours(spark, sessions.start_live_viewers) == {START + 242 * HOUR}
