@@ -139,3 +139,7 @@ def open_hours(spark, start):
 
 def test_live_viewers_keep_only_open_hours(spark):
     assert open_hours(spark, sessions.start_live_viewers) == {START + 242 * HOUR}
+
+
+def test_channel_hour_counts_keep_only_open_hours(spark):
+    assert open_hours(spark, sessions.start_channel_hour_counts) == {START + 242 * HOUR}
