@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 
 from viewlens.session import new_work_dir
-from viewlens.streaming import activation, activity, sessions
+from viewlens.streaming import activation, activity, buckets, sessions
 
 SCHEMA = "user_id long, channel string, started_at timestamp_ntz, duration_raw string, ingested_at timestamp_ntz, batch_file string"
 START = dt.datetime(2016, 1, 4)
@@ -143,3 +143,11 @@ def test_live_viewers_keep_only_open_hours(spark):
 
 def test_channel_hour_counts_keep_only_open_hours(spark):
     assert open_hours(spark, sessions.start_channel_hour_counts) == {START + 242 * HOUR}
+
+
+def test_a_bucket_is_not_scattered_over_files(spark, tmp_path):
+    rows = spark.range(2000).repartition(8).withColumn("bucket", buckets.bucket_of("id"))
+    for _ in range(2):
+        buckets.replace_buckets(rows, f"{tmp_path}/table")
+    assert len(list(tmp_path.glob("table/bucket=*/*.parquet"))) < 2 * buckets.BUCKETS
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 2000

@@ -49,8 +49,8 @@ def activity_from_parts(parts: DataFrame) -> DataFrame:
     """Viewer activity (one row per user) from merged parts."""
     a = parts.groupBy("user_id", "bucket").agg(
         F.sum("n").alias("total_sessions"),
-        F.count_distinct("channel").alias("channels_watched"),
-        F.count_distinct("view_date").alias("active_days"),
+        F.size(F.collect_set("channel")).alias("channels_watched"),
+        F.size(F.collect_set("view_date")).alias("active_days"),
         F.sum("ms").alias("total_ms"),
         F.sum("known").alias("known"),
         F.min("first_view").alias("first_view"),

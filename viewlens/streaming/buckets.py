@@ -4,8 +4,9 @@ Without a transactional table format, a keyed merge rewrites the affected
 part of the table.  Rows are spread over a fixed number of buckets by a hash
 of their key, and each micro-batch rewrites only the buckets its keys fall in,
 through dynamic partition overwrite.  The replacement rows are first
-materialised in the shared checkpoint folder, so the overwrite never reads
-the files it replaces.
+written below the shared checkpoint folder, so the overwrite never reads
+the files it replaces.  The rows of a bucket are brought together before, so
+the number of files follows the data and not the number of tasks.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from viewlens.session import path_exists
+from viewlens.session import path_exists, saved
 
 BUCKETS = 64
 
@@ -37,8 +38,9 @@ def read_buckets(spark: SparkSession, path: str, schema, buckets: list[int]) ->
 
 def replace_buckets(df: DataFrame, path: str) -> None:
     """Overwrite exactly the buckets present in ``df`` with its rows."""
-    df.checkpoint().write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
+    rows = saved(df.hint("rebalance", "bucket"), "buckets")
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 
 def write_all(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").partitionBy("bucket").parquet(path)
+    df.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket").parquet(path)
