@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from viewlens.operators import content, viewers
+from viewlens.operators import behaviour, content, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.plans import jobs
@@ -80,3 +80,7 @@ def test_engagement_reads_each_session_once(spark):
     report = viewers.user_engagement(clean_sessions(sessions), spark.createDataFrame([profile], PROFILE))
     assert "Expand" not in optimized(report)
     assert [(r.total_sessions, r.channels_watched, r.active_days) for r in report.collect()] == [(4, 2, 3)]
+
+
+def test_visits_need_no_join(spark):
+    assert "Join" not in optimized(behaviour.viewing_visits(clean_sessions(some_sessions(spark)[1])))
