@@ -84,3 +84,10 @@ def test_engagement_reads_each_session_once(spark):
 
 def test_visits_need_no_join(spark):
     assert "Join" not in optimized(behaviour.viewing_visits(clean_sessions(some_sessions(spark)[1])))
+
+
+def test_overlaps_of_usual_accounts_need_no_join(spark):
+    clean = clean_sessions(some_sessions(spark)[1].distinct())
+    report, by_hour = behaviour.shared_accounts(clean), behaviour.shared_accounts(clean, busy=0)
+    assert "Join" not in optimized(report)
+    assert sorted(report.collect()) == sorted(by_hour.collect()) != []
