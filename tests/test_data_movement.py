@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from viewlens.operators import behaviour, content, viewers
+from viewlens.operators import behaviour, content, sequences, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.plans import jobs
@@ -91,3 +91,16 @@ def test_overlaps_of_usual_accounts_need_no_join(spark):
     report, by_hour = behaviour.shared_accounts(clean), behaviour.shared_accounts(clean, busy=0)
     assert "Join" not in optimized(report)
     assert sorted(report.collect()) == sorted(by_hour.collect()) != []
+
+
+def test_latest_change_is_found_without_ordering_all_rows(spark):
+    rng = random.Random(4)
+    rows = spark.createDataFrame([(i, rng.choice([None, *range(6)]), START + rng.randrange(60) * DAY) for i in range(200)], "id long, user long, at timestamp_ntz")
+    changes = [(rng.choice([None, *range(4)]), rng.choice([None, *(START + d * DAY for d in range(0, 60, 5))]), i, f"v{i}") for i in range(40)]
+    feed = spark.createDataFrame(changes, "user long, at timestamp_ntz, tie long, value string")
+    found = sequences.latest_before(rows, feed, "user", "at", "tie", "value")
+    assert "Window" not in optimized(found)
+    before = lambda user, at: [((c[1] or dt.datetime.min), c[2], c[3]) for c in changes if c[0] == user is not None and (c[1] is None or c[1] <= at)]
+    expected = {(r.id, r.user, r.at, max(before(r.user, r.at), default=(None,))[-1]) for r in rows.collect()}
+    assert {tuple(r) for r in found.collect()} == expected
+    assert {tuple(r) for r in sequences.latest_before(rows, feed, "user", "at", "tie", "value", most=9).collect()} == expected

@@ -61,7 +61,8 @@ def with_catalog_channel(sessions: DataFrame, catalog: DataFrame) -> DataFrame:
     exact = catalog.select("channel", F.struct("channel", "genre").alias("_exact"))
     similar = catalog.groupBy(name_key("channel").alias("_key")).agg(F.min(F.struct("channel", "genre")).alias("_similar"))
     found = F.coalesce("_exact", "_similar")
-    joined = sessions.join(exact, "channel", "left").withColumn("_key", name_key("channel")).join(similar, "_key", "left")
+    unlisted = F.when(F.col("_exact").isNull(), name_key("channel"))  # only these need a similar name
+    joined = sessions.join(exact, "channel", "left").withColumn("_key", unlisted).join(similar, "_key", "left")
     joined = joined.withColumns({"channel": F.coalesce(found["channel"], "channel"), "catalog_genre": F.coalesce(found["genre"], F.lit(UNLISTED))})
     return joined.drop("_key", "_exact", "_similar")
 
