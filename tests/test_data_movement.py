@@ -3,7 +3,7 @@
 import datetime as dt
 import random
 
-from viewlens.operators import behaviour, content, sequences, viewers
+from viewlens.operators import behaviour, content, models, sequences, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
 from viewlens.plans import jobs
@@ -104,3 +104,16 @@ def test_latest_change_is_found_without_ordering_all_rows(spark):
     expected = {(r.id, r.user, r.at, max(before(r.user, r.at), default=(None,))[-1]) for r in rows.collect()}
     assert {tuple(r) for r in found.collect()} == expected
     assert {tuple(r) for r in sequences.latest_before(rows, feed, "user", "at", "tie", "value", most=9).collect()} == expected
+
+
+def test_activity_table_groups_sessions_once(spark):
+    rows, sessions = some_sessions(spark)
+    people = spark.createDataFrame([(u, "p", "g", 30, True) for u in range(14)], "user_id long, province string, gender string, age int, has_handle boolean")
+    target = dt.date(2016, 2, 1)
+    table = models.activity_table(clean_sessions(sessions), people, target)
+    assert optimized(table).count("Aggregate") == 1
+    days = {u: [r[2].date() for r in rows if r[0] == u] for u in range(14)}
+    before = {u: [d for d in seen if d < target] for u, seen in days.items()}
+    recent = {u: sum(d >= target - 14 * DAY for d in seen) for u, seen in before.items()}
+    expected = {u: (len(before[u]), len(set(before[u])), recent[u], len(days[u]) > len(before[u])) for u in days}
+    assert {r.user_id: (r.sessions, r.active_days, r.recent_sessions, r.watched_target) for r in table.collect()} == expected
