@@ -117,3 +117,11 @@ def test_activity_table_groups_sessions_once(spark):
     recent = {u: sum(d >= target - 14 * DAY for d in seen) for u, seen in before.items()}
     expected = {u: (len(before[u]), len(set(before[u])), recent[u], len(days[u]) > len(before[u])) for u in days}
     assert {r.user_id: (r.sessions, r.active_days, r.recent_sessions, r.watched_target) for r in table.collect()} == expected
+
+
+def test_viewer_features_are_grouped_once(spark):
+    rows, sessions = some_sessions(spark)
+    features = models.viewer_features(clean_sessions(sessions))
+    assert optimized(features).count("Aggregate") == 1
+    expected = {u: (len([r for r in rows if r[0] == u]), len({r[2] for r in rows if r[0] == u}), len({r[1] for r in rows if r[0] == u} - {None})) for u in {r[0] for r in rows} - {None}}
+    assert {r.user_id: (r.sessions, r.active_days, r.channels) for r in features.collect()} == expected
