@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from viewlens.functions.text import name_key
 from viewlens.operators import behaviour, content, models, sequences, viewers
 from viewlens.operators.measures import Audience
 from viewlens.operators.prepare import clean_sessions
@@ -125,3 +126,10 @@ def test_viewer_features_are_grouped_once(spark):
     assert optimized(features).count("Aggregate") == 1
     expected = {u: (len([r for r in rows if r[0] == u]), len({r[2] for r in rows if r[0] == u}), len({r[1] for r in rows if r[0] == u} - {None})) for u in {r[0] for r in rows} - {None}}
     assert {r.user_id: (r.sessions, r.active_days, r.channels) for r in features.collect()} == expected
+
+
+def test_tidy_names_are_not_rewritten(spark):
+    names = ["a b", "A  b", " a b", "a b ", "a\tb", "a\u00a0b", "a b\n", "", None]
+    keys = spark.createDataFrame([(n,) for n in names], "name string").select("name", name_key("name").alias("key"))
+    assert "RLIKE" in optimized(keys)
+    assert {r.name: r.key for r in keys.collect()} == {n: n and "a b" for n in names}
