@@ -5,6 +5,7 @@ from collections import Counter
 
 import pytest
 
+from viewlens.operators import identity
 from viewlens.operators.components import connected_components
 from viewlens.operators.identity import duplicate_people, linked_people
 from viewlens.plans import jobs
@@ -92,3 +93,12 @@ def test_stored_subscribers(spark, data_dir, folder):
     master = saved(jobs.subscriber_master_job(spark, root), "master")
     rows = master.select("user_id", "name", "email", "social_handle").collect()
     assert {tuple(r) for r in jobs.duplicate_people_job(spark, root).collect()} == plain([tuple(r) for r in rows])
+
+
+def test_only_values_with_several_names_are_compared(spark, monkeypatch):
+    compared, close_names = [], identity._close_names
+    monkeypatch.setattr(identity, "_close_names", lambda groups: compared.extend(r.name for r in groups.collect()) or close_names(groups))
+    people = [(1, "Anna", "a@x.test", "@a"), (2, "Ana", "a@x.test", "@b"), (3, "Bea", "b@x.test", "@c"), (4, "Bea", "b@x.test", "@d")]  # made up for the test
+    links, _ = identity.linked_people(spark.createDataFrame(people, "user_id long, name string, email string, social_handle string"))
+    assert sorted(compared) == ["ana", "anna"]
+    assert sorted((r.user_id, r.linked_id) for r in links.collect()) in ([(2, 1), (4, 3)], [(1, 2), (4, 3)])

@@ -53,7 +53,10 @@ def linked_people(master: DataFrame) -> tuple[DataFrame, DataFrame]:
     """
     keys = saved(_keys(master), "identity-keys")
     groups = saved(keys.groupBy(*_SHARED, "name").agg(F.count(F.lit(1)).alias("ids"), F.min(F.struct("user_id", "email", "handle")).alias("first")), "identity-groups")
-    close = groups.select(*_SHARED, F.col("name").alias("other"), F.col("ids").alias("more"), F.col("first").alias("second")).join(_close_names(groups), [*_SHARED, "other"])
+    # Most values belong to one name only, which has nothing to be compared with.
+    several = groups.groupBy(*_SHARED).agg(F.count(F.lit(1)).alias("names")).where("names > 1").select(*_SHARED)
+    named = saved(groups.join(several, _SHARED, "left_semi"), "shared-values")
+    close = named.select(*_SHARED, F.col("name").alias("other"), F.col("ids").alias("more"), F.col("first").alias("second")).join(_close_names(named), [*_SHARED, "other"])
     close = saved(close, "close-names")
     more = close.groupBy(*_SHARED, "name").agg(F.sum("more").alias("more"))
     counts = groups.join(more, [*_SHARED, "name"], "left").select(*_SHARED, "name", "first", (F.col("ids") - 1 + F.coalesce("more", F.lit(0))).alias("links")).where("links > 0")
